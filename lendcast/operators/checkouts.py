@@ -120,7 +120,18 @@ def loaded_checkouts(events: DataFrame) -> DataFrame:
     return latest_per_id(readable(events)).where(valid_lengths())
 
 
-def rule_breaks(raw: DataFrame) -> Column:
+def table_rule(id_col: str = "event_id", type_col: str = "item_type",
+               collection_col: str = "item_collection", callnum_col: str = "item_callnum") -> Column:
+    """The first length rule of the checkout table a row breaks, or null."""
+    return (
+        F.when(F.char_length(id_col) > MAX_ID, "id_too_long")
+        .when(F.char_length(type_col) > MAX_CODE, "type_too_long")
+        .when(F.char_length(collection_col) > MAX_CODE, "collection_too_long")
+        .when(F.char_length(callnum_col) > MAX_CALLNUM, "callnum_too_long")
+    )
+
+
+def rule_breaks() -> Column:
     """The first rule a raw record breaks, or null when it is accepted.
 
     Order: null_id, bad_time, bad_bibnum, type_too_long, collection_too_long,
