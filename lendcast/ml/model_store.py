@@ -1,0 +1,26 @@
+"""Saving and loading a fitted demand model as one folder.
+
+A model folder holds the fitted vocabulary (``vocabulary/``) and the
+regressor's weights (``weights/``), both as Parquet tables, so any Spark job
+can load and apply it with the same feature alignment it was trained with.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def save_model(weights: DataFrame, vocab: DataFrame, path: str) -> None:
+    """Write a model folder; fails if one already exists at ``path``."""
+    vocab.coalesce(1).write.mode("errorifexists").parquet(f"{path}/vocabulary")
+    weights.coalesce(1).write.mode("errorifexists").parquet(f"{path}/weights")
+
+
+def load_weights(spark: SparkSession, path: str) -> DataFrame:
+    """The (feature, weight) table of a saved model."""
+    return spark.read.parquet(f"{path}/weights")
+
+
+def load_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    """The vocabulary table of a saved model."""
+    return spark.read.parquet(f"{path}/vocabulary")
