@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendcast.ml.encoding import categories_of, vocabulary
 from lendcast.plans import model_jobs
+from lendcast.plans import reference_sql as R
 from lendcast.plans.common import COHORT_START, FIT_END
 from lendcast.session import new_work_dir
 from lendcast.sources.feed import table_path
@@ -60,3 +61,24 @@ def stream_online_training(spark: SparkSession, data_dir: str, out_dir: str | No
                               out_dir or new_work_dir(spark, "stream_training"))
 
 
+
+
+# Plain-SQL statements of what each stream must end with: the batch result.
+_LATEST = "WITH " + R.events_cte() + ",\n" + R.latest_cte("ev", "co", "event_datetime IS NOT NULL")
+
+STREAM_FEED_TO_DAYS_SQL = ("SELECT CAST(" + R.typed_time("checkoutdatetime") + " AS DATE) AS event_date, "
+                           "count(*) AS n_rows FROM checkout_feed GROUP BY 1")
+STREAM_DEDUPE_EVENTS_SQL = _LATEST + """
+SELECT event_id, event_datetime, item_bibnum, item_type, item_collection, item_title, item_subjects, item_callnum FROM co"""
+STREAM_DAILY_CHECKOUTS_SQL = _LATEST + """
+SELECT CAST(event_datetime AS DATE) AS event_date, count(*) AS n_checkouts, count(DISTINCT item_bibnum) AS n_titles
+FROM co GROUP BY 1"""
+STREAM_CATALOG_REFRESH_SQL = R.LOADED_CATALOG + f"\nSELECT {R.KEY}, first_checkout, first_6mo_checkouts FROM cat"
+STREAM_VALIDATE_FEED_SQL = f"""SELECT coalesce(reason, 'ok') AS reason, count(*) AS n_records FROM (
+  SELECT CASE WHEN id IS NULL THEN 'null_id'
+              WHEN ({R.typed_time('checkoutdatetime')}) IS NULL THEN 'bad_time'
+              WHEN ({R.typed_digits('bibnumber')}) IS NULL THEN 'bad_bibnum'
+              WHEN length(itemtype) > 16 THEN 'type_too_long'
+              WHEN length(collection) > 16 THEN 'collection_too_long'
+              WHEN length(callnumber) > 64 THEN 'callnum_too_long' END AS reason
+  FROM checkout_feed) GROUP BY 1"""

@@ -18,7 +18,6 @@ def tsv_options(null_token: str = "None") -> dict[str, str]:
         "sep": "\t",
         "header": "false",
         "nullValue": null_token,
-        "emptyValue": '""',
         "quote": '"',
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",

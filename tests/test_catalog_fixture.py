@@ -1,0 +1,77 @@
+"""Hand-built checkouts covering the catalog's boundaries, nulls and late events."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from lendcast.operators.catalog import catalog, catalog_by_title, distinct_checkouts, finished_by
+from lendcast.operators.refresh import refresh_catalog, touched_titles
+
+T = dt.datetime
+ROWS = [
+    ("e01", T(2019, 1, 31, 10), 1, "acbk", "nanf", "Tide Atlas", "Oceans, Maps"),
+    ("e02", T(2019, 1, 31, 10), 1, "acbk", "nanf", "Tide Atlas", "Oceans, Maps"),
+    ("e03", T(2019, 7, 31, 9, 59, 59), 1, "acbk", "nanf", "Tide Atlas", "Oceans, Maps"),
+    ("e04", T(2019, 7, 31, 10), 1, "acbk", "nanf", "Tide Atlas", "Oceans, Maps"),
+    ("e05", T(2020, 1, 1, 8), 1, "acbk", "nanf", "Tide Atlas", "Oceans, Maps"),
+    ("e06", T(2019, 9, 1, 9), 1, "acbk", "canf", "Tide Atlas", "Oceans, Maps"),
+    ("e07", T(2019, 8, 31, 12), 2, "acdvd", "nadvd", None, None),
+    ("e08", T(2020, 2, 29, 11, 59, 59), 2, "acdvd", "nadvd", None, None),
+    ("e09", T(2020, 2, 29, 12), 2, "acdvd", "nadvd", None, None),
+    ("e10", None, 3, "acbk", "nanf", "No Date", "Misc"),
+    ("e11", T(2019, 3, 1), None, "acbk", "nanf", "No Key", "Misc"),
+]
+SCHEMA = ("event_id string, event_datetime timestamp_ntz, item_bibnum bigint, item_type string, "
+          "item_collection string, item_title string, item_subjects string")
+
+
+@pytest.fixture(scope="module")
+def events(spark):
+    return spark.createDataFrame(ROWS, SCHEMA)
+
+
+def _by(df, label):
+    return {(r["item_bibnum"], r["item_collection"]): (r["first_checkout"], r[label]) for r in df.collect()}
+
+
+def test_six_month_distinct_times(events):
+    got = _by(catalog(events), "first_6mo_checkouts")
+    assert got == {
+        (1, "nanf"): (T(2019, 1, 31, 10), 2),
+        (1, "canf"): (T(2019, 9, 1, 9), 1),
+        (2, "nadvd"): (T(2019, 8, 31, 12), 2),
+        (None, "nanf"): (T(2019, 3, 1), 0),
+    }
+
+
+def test_lifetime_and_event_counts(events):
+    assert {k: v[1] for k, v in _by(catalog(events, months=None, label="n"), "n").items()} == {
+        (1, "nanf"): 4, (1, "canf"): 1, (2, "nadvd"): 3, (None, "nanf"): 0}
+    assert {k: v[1] for k, v in _by(catalog(events, distinct_times=False), "first_6mo_checkouts").items()} == {
+        (1, "nanf"): 3, (1, "canf"): 1, (2, "nadvd"): 2, (None, "nanf"): 0}
+
+
+def test_distinct_checkouts_and_by_title(events):
+    assert distinct_checkouts(events).count() == 9
+    row = [r for r in catalog_by_title(events).collect() if r["item_bibnum"] == 1][0]
+    assert (row["item_collection"], row["first_6mo_checkouts"]) == ("nanf", 2)
+
+
+def test_finished_windows(events):
+    done = finished_by(catalog(events), "2019-12-31")
+    assert {(r["item_bibnum"], r["item_collection"]) for r in done.collect()} == {(1, "nanf"), (None, "nanf")}
+
+
+def test_late_earlier_checkout_lowers_the_count(spark, events):
+    late = spark.createDataFrame(
+        [("e12", T(2018, 7, 1), 1, "acbk", "nanf", "Tide Atlas", "Oceans, Maps")], SCHEMA)
+    old = catalog(events)
+    both = events.unionByName(late)
+    refreshed = refresh_catalog(old, both, touched_titles(events, both, late))
+    got = _by(refreshed, "first_6mo_checkouts")
+    assert got[(1, "nanf")] == (T(2018, 7, 1), 1)
+    assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, catalog(both).collect()), key=str)
+    again = refresh_catalog(old, events.unionByName(events.where(F.col("event_id") == "e01")),
+                            touched_titles(events, events, events.where(F.col("event_id") == "e01")))
+    assert _by(again, "first_6mo_checkouts") == _by(old, "first_6mo_checkouts")
