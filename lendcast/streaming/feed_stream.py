@@ -140,8 +140,13 @@ def feed_to_days(spark: SparkSession, source: str, work: str) -> DataFrame:
         write_batch(parsed.where(F.col(DAY).isNull()).drop(DAY), f"{work}/rejects", batch_id)
 
     run(feed_stream(spark, source), process, f"{work}/checkpoint")
-    days = spark.read.parquet(f"{work}/days").groupBy(DAY).agg(F.count(F.lit(1)).alias("n_rows"))
-    rejects = spark.read.parquet(f"{work}/rejects").agg(F.count(F.lit(1)).alias("n_rows")) \
+    stored = read_batches(spark, f"{work}/days")
+    days = (stored.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_rows")) if stored is not None
+            else spark.createDataFrame([], f"{DAY} date, n_rows long"))
+    rejected = read_batches(spark, f"{work}/rejects")
+    if rejected is None:
+        return days
+    rejects = rejected.agg(F.count(F.lit(1)).alias("n_rows")) \
         .where(F.col("n_rows") > 0).select(F.lit(None).cast("date").alias(DAY), "n_rows")
     return days.unionByName(rejects)
 
@@ -225,7 +230,10 @@ def validate_feed(spark: SparkSession, source: str, work: str) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("n_records")), f"{work}/counts", batch_id)
 
     run(feed_stream(spark, source), process, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/counts").groupBy("reason").agg(F.sum("n_records").alias("n_records"))
+    counts = read_batches(spark, f"{work}/counts")
+    if counts is None:
+        return spark.createDataFrame([], "reason string, n_records long")
+    return counts.groupBy("reason").agg(F.sum("n_records").alias("n_records"))
 
 
 def predict_releases(spark: SparkSession, source: str, weights: DataFrame, work: str) -> DataFrame:
@@ -243,7 +251,10 @@ def predict_releases(spark: SparkSession, source: str, weights: DataFrame, work:
                     f"{work}/predictions", batch_id)
 
     run(stream, process, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/predictions").drop(BATCH)
+    done = read_batches(spark, f"{work}/predictions")
+    if done is None:
+        return spark.createDataFrame([], "item_bibnum long, predicted_checkouts double")
+    return done.drop(BATCH)
 
 
 def online_training(spark: SparkSession, source: str, vocab: dict[str, list[str]], start: str,
