@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendcast.functions.parse import plus_months, valid_lengths
 from lendcast.ml import linear, passive_aggressive as pa
 from lendcast.ml.encoding import CATEGORICALS, categories_of, dummies, dummy_names, one_hot_long, vocabulary
-from lendcast.ml.model_store import load_weights, save_model
+from lendcast.ml.pipeline_model import fit_demand_model, model_weights
 from lendcast.ml.split import fold, held_out
 from lendcast.operators.catalog import CATALOG_KEY, catalog, cohort, with_label
 from lendcast.operators.checkouts import latest_per_id, readable
@@ -196,16 +197,11 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str, start: str = COHORT_S
 
 def train_demand_model(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = COHORT_END,
                        out_dir: str | None = None) -> DataFrame:
-    """Fit the demand model on a title cohort, save it, and return its weights."""
+    """Fit the demand model on a title cohort, save it as one pipeline, and return its weights."""
     path = out_dir or new_work_dir(spark, "demand_model")
     rows = training_rows(spark, data_dir, start, end, validated=True)
-    vocab = vocabulary(rows)
-    weights = linear.weights_frame(spark, linear.solve_ridge(linear.pair_statistics(rows), 1e-4,
-                                                             vocab=categories_of(vocab)))
-    save_model(weights, vocab, path)
-    return load_weights(spark, path)
-
-
+    fit_demand_model(rows).write().save(path)
+    return spark.createDataFrame(model_weights(PipelineModel.load(path)), "feature string, weight double")
 
 
 def releases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,13 +209,16 @@ def releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "new_releases").dropDuplicates(["item_bibnum"])
 
 
+def predict_with(model: PipelineModel, items: DataFrame) -> DataFrame:
+    """Apply a saved demand model: (item_bibnum, predicted_checkouts), no rounding or clipping."""
+    return model.transform(items).select("item_bibnum", F.col("prediction").alias("predicted_checkouts"))
+
+
 def predict_new_releases(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predicted first-six-month checkouts of each upcoming title from the saved demand model."""
     path = model_dir or new_work_dir(spark, "demand_model")
     train_demand_model(spark, data_dir, out_dir=path)
-    weights = load_weights(spark, path)
-    return linear.score(releases(spark, data_dir), weights, keep=["item_bibnum", *CATEGORICALS]) \
-        .select("item_bibnum", F.col("prediction").alias("predicted_checkouts"))
+    return predict_with(PipelineModel.load(path), releases(spark, data_dir))
 
 
 def featurize_new_releases(spark: SparkSession, data_dir: str, start: str = COHORT_START,

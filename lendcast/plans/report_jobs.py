@@ -61,7 +61,7 @@ def demand_curve_by_type(spark: SparkSession, data_dir: str, released_from: str
 
 
 DEMAND_CURVE_BY_TYPE_SQL = _TITLED + """,
-f AS (SELECT item_bibnum, arg_min(lower(trim(item_type)), struct_pack(event_datetime, event_id)) AS item_type,
+f AS (SELECT item_bibnum, arg_min(struct_pack(t := lower(trim(item_type))), struct_pack(event_datetime, event_id)).t AS item_type,
              min(event_datetime) AS f FROM co GROUP BY item_bibnum HAVING min(event_datetime) >= TIMESTAMP '2005-10-13'),
 t AS (SELECT item_type, count(*) AS n_titles FROM f GROUP BY item_type),
 j AS (SELECT f.item_type, co.event_datetime AS ts, f.f,

@@ -7,6 +7,7 @@ folder, and returns the final state of its output table.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendcast.ml.encoding import categories_of, vocabulary
@@ -49,8 +50,8 @@ def stream_predict_releases(spark: SparkSession, data_dir: str, out_dir: str | N
     """Upcoming titles scored with the saved demand model as they are announced."""
     work = out_dir or new_work_dir(spark, "stream_predict")
     model_jobs.train_demand_model(spark, data_dir, out_dir=f"{work}/model")
-    weights = spark.read.parquet(f"{work}/model/weights")
-    return fs.predict_releases(spark, table_path(data_dir, "new_releases"), weights, work)
+    model = PipelineModel.load(f"{work}/model")
+    return fs.predict_releases(spark, table_path(data_dir, "new_releases"), model, work)
 
 
 def stream_online_training(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -19,13 +19,13 @@ import uuid
 from collections.abc import Callable
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lendcast.functions.parse import checkout_time, plus_months, valid_lengths
 from lendcast.ml import passive_aggressive as pa
-from lendcast.ml.linear import score
 from lendcast.operators import refresh
 from lendcast.operators.catalog import CATALOG_KEY, catalog
 from lendcast.operators.checkouts import latest_per_id, readable, rule_breaks, shape_events
@@ -129,7 +129,7 @@ def upsert_latest(table: VersionedTable, batch_rows: DataFrame, batch_id: int) -
     return table.publish(latest_per_id(combined), batch_id), previous
 
 
-def feed_to_days(spark: SparkSession, source: str, work: str) -> DataFrame:
+def feed_to_days(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Land records in day folders exactly once; unreadable ones go to a rejects folder.
 
     Returns rows per stored day and, on a null-day row, the rejected count.
@@ -139,7 +139,7 @@ def feed_to_days(spark: SparkSession, source: str, work: str) -> DataFrame:
         write_batch(parsed.where(F.col(DAY).isNotNull()), f"{work}/days", batch_id, [DAY])
         write_batch(parsed.where(F.col(DAY).isNull()).drop(DAY), f"{work}/rejects", batch_id)
 
-    run(feed_stream(spark, source), process, f"{work}/checkpoint")
+    run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
     stored = read_batches(spark, f"{work}/days")
     days = (stored.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_rows")) if stored is not None
             else spark.createDataFrame([], f"{DAY} date, n_rows long"))
@@ -151,7 +151,7 @@ def feed_to_days(spark: SparkSession, source: str, work: str) -> DataFrame:
     return days.unionByName(rejects)
 
 
-def dedupe_events(spark: SparkSession, source: str, work: str) -> DataFrame:
+def dedupe_events(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Keep a one-row-per-id checkout table current; corrections replace earlier versions."""
     table = VersionedTable(spark, f"{work}/checkouts")
 
@@ -160,11 +160,11 @@ def dedupe_events(spark: SparkSession, source: str, work: str) -> DataFrame:
             return
         upsert_latest(table, readable(shape_events(batch)), batch_id)
 
-    run(feed_stream(spark, source), process, f"{work}/checkpoint")
+    run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
     return table.read()
 
 
-def daily_checkouts(spark: SparkSession, source: str, work: str) -> DataFrame:
+def daily_checkouts(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Checkouts and titles per day, recounting the days each micro-batch touches."""
     rows = VersionedTable(spark, f"{work}/checkouts")
     counts = VersionedTable(spark, f"{work}/daily")
@@ -189,11 +189,11 @@ def daily_checkouts(spark: SparkSession, source: str, work: str) -> DataFrame:
         kept = old.join(touched, DAY, "left_anti") if old is not None else None
         counts.publish(fresh if kept is None else kept.unionByName(fresh), batch_id)
 
-    run(feed_stream(spark, source), process, f"{work}/checkpoint")
+    run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
     return counts.read()
 
 
-def catalog_refresh(spark: SparkSession, source: str, work: str) -> DataFrame:
+def catalog_refresh(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Keep the six-month catalog current, recomputing only the titles each micro-batch touches."""
     rows = VersionedTable(spark, f"{work}/checkouts")
     cat = VersionedTable(spark, f"{work}/catalog")
@@ -216,11 +216,11 @@ def catalog_refresh(spark: SparkSession, source: str, work: str) -> DataFrame:
             new = refresh.refresh_catalog(old, loaded, touched)
         cat.publish(new.select(*CATALOG_KEY, "first_checkout", "first_6mo_checkouts"), batch_id)
 
-    run(feed_stream(spark, source), process, f"{work}/checkpoint")
+    run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
     return cat.read()
 
 
-def validate_feed(spark: SparkSession, source: str, work: str) -> DataFrame:
+def validate_feed(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Count accepted and rejected records by reason; rejected ones go to a quarantine table."""
     def process(batch: DataFrame, batch_id: int) -> None:
         judged = batch.withColumn("reason", rule_breaks())
@@ -229,15 +229,15 @@ def validate_feed(spark: SparkSession, source: str, work: str) -> DataFrame:
         write_batch(judged.groupBy(F.coalesce("reason", F.lit("ok")).alias("reason"))
                     .agg(F.count(F.lit(1)).alias("n_records")), f"{work}/counts", batch_id)
 
-    run(feed_stream(spark, source), process, f"{work}/checkpoint")
+    run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
     counts = read_batches(spark, f"{work}/counts")
     if counts is None:
         return spark.createDataFrame([], "reason string, n_records long")
     return counts.groupBy("reason").agg(F.sum("n_records").alias("n_records"))
 
 
-def predict_releases(spark: SparkSession, source: str, weights: DataFrame, work: str) -> DataFrame:
-    """Score announced titles with a saved model as they arrive; each title is scored once."""
+def predict_releases(spark: SparkSession, source: str, model: PipelineModel, work: str) -> DataFrame:
+    """Score announced titles with a loaded model as they arrive; each title is scored once."""
     schema = spark.read.parquet(source).schema
     stream = spark.readStream.schema(schema).parquet(stream_path(source))
 
@@ -246,7 +246,7 @@ def predict_releases(spark: SparkSession, source: str, weights: DataFrame, work:
         done = read_batches(spark, f"{work}/predictions")
         if done is not None:
             fresh = fresh.join(done.where(F.col(BATCH) < batch_id).select("item_bibnum"), "item_bibnum", "left_anti")
-        scored = score(fresh, weights, keep=["item_bibnum", "item_type", "item_collection"])
+        scored = model.transform(fresh)
         write_batch(scored.select("item_bibnum", F.col("prediction").alias("predicted_checkouts")),
                     f"{work}/predictions", batch_id)
 
@@ -258,7 +258,7 @@ def predict_releases(spark: SparkSession, source: str, weights: DataFrame, work:
 
 
 def online_training(spark: SparkSession, source: str, vocab: dict[str, list[str]], start: str,
-                    work: str, shards: int = 1) -> DataFrame:
+                    work: str, shards: int = 1, max_files: int | None = None) -> DataFrame:
     """Update PA-I weights from each micro-batch's newly finished titles.
 
     A title is finished once the stream has reached six months past its first
@@ -293,5 +293,5 @@ def online_training(spark: SparkSession, source: str, vocab: dict[str, list[str]
         state.publish(spark.createDataFrame([(i, n, float(x)) for i, (n, x) in enumerate(zip(names, w))],
                                             "feature_index int, feature string, weight double"), batch_id)
 
-    run(feed_stream(spark, source), process, f"{work}/checkpoint")
+    run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
     return state.read().select("feature", "weight")
