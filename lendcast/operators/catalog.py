@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendcast.functions.parse import key_id, plus_months
+from lendcast.session import reuse
 
 # The catalog key: a title number with its descriptive attributes.
 CATALOG_KEY = ["item_bibnum", "item_type", "item_collection", "item_title", "item_subjects"]
@@ -76,7 +77,7 @@ def catalog(events: DataFrame, months: int | None = 6, key: list[str] = CATALOG_
     form their own groups. A key with a null ``item_bibnum`` gets label 0; a
     key with no readable time gets no row.
     """
-    ev = events.where(F.col(ts).isNotNull()).select(key_id(*key).alias("_kid"), *key, ts)
+    ev = reuse(events.where(F.col(ts).isNotNull()).select(key_id(*key).alias("_kid"), *key, ts))
     # Grouping on the key columns themselves keeps this a hash aggregate
     # (string aggregation buffers would force a sort-based one).
     attrs = ev.select("_kid", *key).distinct()
@@ -100,8 +101,9 @@ def catalog_by_title(events: DataFrame, months: int = 6) -> DataFrame:
     collection, title and subjects (nulls last). The label counts distinct
     times of the title over all its attribute variants.
     """
-    ev = events.where(F.col("event_datetime").isNotNull() & F.col("item_bibnum").isNotNull())
     attrs = ["item_type", "item_collection", "item_title", "item_subjects"]
+    ev = reuse(events.where(F.col("event_datetime").isNotNull() & F.col("item_bibnum").isNotNull())
+               .select("item_bibnum", "event_id", "event_datetime", *attrs))
     # min over a struct orders field by field; nulls sort first in a struct
     # comparison, so each text field is preceded by a null flag to put nulls last.
     rank = F.struct(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendcast.functions.parse import code, month_start
 from lendcast.functions.text import call_class, headings, normal_title
+from lendcast.session import reuse
 
 
 def day_spine(spark: SparkSession, start: str, end_exclusive: str, col: str = "event_date") -> DataFrame:
@@ -79,6 +80,7 @@ def demand_curve(checkouts: DataFrame, released_from: str, horizon: int = 24) ->
     checkouts on the title number; the result is re-aggregated on other keys,
     so adaptive execution may split an oversized title partition.
     """
+    checkouts = reuse(checkouts.select("item_bibnum", "event_id", "event_datetime", "item_type"))
     firsts = checkouts.groupBy("item_bibnum").agg(
         F.min(F.struct("event_datetime", "event_id", code("item_type").alias("t"))).alias("_f"))
     firsts = firsts.select(

@@ -16,7 +16,7 @@ from lendcast.operators.catalog import CATALOG_KEY, catalog, cohort, with_label
 from lendcast.operators.checkouts import latest_per_id, readable
 from lendcast.plans import reference_sql as R
 from lendcast.plans.common import COHORT_END, COHORT_START, FIT_END, events, table
-from lendcast.session import new_work_dir
+from lendcast.session import new_work_dir, reuse
 from lendcast.sources.tables import materialize
 
 ALPHAS = [0.0001, 0.001, 0.01, 0.1, 1.0]
@@ -40,8 +40,11 @@ def catalog_rows(spark: SparkSession, data_dir: str, validated: bool = False, de
 
 
 def training_rows(spark: SparkSession, data_dir: str, start: str, end: str, validated: bool = False) -> DataFrame:
-    """Catalog rows first checked out strictly between ``start`` and ``end``."""
-    return cohort(catalog_rows(spark, data_dir, validated), start, end)
+    """Catalog rows first checked out strictly between ``start`` and ``end``.
+
+    The cohort is computed once: fits pass over it several times.
+    """
+    return reuse(cohort(catalog_rows(spark, data_dir, validated), start, end))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = FIT_END) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces small shuffles, skew handling splits oversized partitions, and a
@@ -46,19 +46,31 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir``. Only a local-mode session without that
     setting gets a fresh temporary folder; a cluster session must name one.
+    The Spark context's checkpoint folder is set to it when unset.
     """
+    sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="lendcast-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not conf_dir:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        conf_dir = tempfile.mkdtemp(prefix="lendcast-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(conf_dir)
+    return conf_dir.rstrip("/")
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers and cut its lineage.
+
+    An eager checkpoint writes it to the shared folder; later stages read
+    those files instead of rescanning and reshuffling the input, and a lost
+    executor does not send the job back to the source.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
