@@ -82,23 +82,24 @@ def fit_ridge(rows: DataFrame, alpha: float = 1e-4, cols: list[str] = CATEGORICA
     return weights_frame(rows.sparkSession, solve_ridge(pair_statistics(rows, cols), alpha, cols))
 
 
-def score(rows: DataFrame, weights: DataFrame, keep: list[str], cols: list[str] = CATEGORICALS,
+def score(rows: DataFrame, weights: DataFrame, keep: list[str] | None = None, cols: list[str] = CATEGORICALS,
           out: str = "prediction") -> DataFrame:
-    """Predict intercept plus the weights of each row's exact type and collection (unseen add 0).
+    """Predict intercept plus the weights of each row's exact type and collection (unseen or null add 0).
 
-    ``keep`` must identify rows; duplicates of a kept key are scored once each
-    only if they differ in ``keep``.
+    Each categorical is left-joined on its feature name to the weights table,
+    which holds one row per vocabulary entry (bounded by the fit's guard), so
+    it is broadcast. Rows keep all their columns (or ``keep``) whatever nulls
+    they hold.
     """
-    intercept = weights.where(F.col("feature") == INTERCEPT).select(F.col("weight").alias("_b"))
-    feats = rows.select(*keep, F.explode(F.array(*[
-        F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{c}="), F.col(c))) for c in cols])).alias("feature"))
-    contrib = feats.join(weights.where(F.col("feature") != INTERCEPT), "feature") \
-        .groupBy(*keep).agg(F.sum("weight").alias("_w"))
-    return (
-        rows.select(*keep).join(contrib, keep, "left")
-        .withColumn(out, F.coalesce("_w", F.lit(0.0)) + intercept.scalar())
-        .drop("_w")
-    )
+    intercept = weights.where(F.col("feature") == INTERCEPT).select("weight").scalar()
+    scored = rows
+    terms = []
+    for i, c in enumerate(cols):
+        side = weights.select(F.col("feature").alias(f"_f{i}"), F.col("weight").alias(f"_w{i}"))
+        scored = scored.join(F.broadcast(side), F.concat(F.lit(f"{c}="), scored[c]) == side[f"_f{i}"], "left")
+        terms.append(F.coalesce(F.col(f"_w{i}"), F.lit(0.0)))
+    base = keep if keep is not None else rows.columns
+    return scored.select(*base, sum(terms, F.lit(0.0)).__add__(intercept).alias(out))
 
 
 def r2(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
