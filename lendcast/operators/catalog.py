@@ -24,7 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendcast.functions.parse import key_id, plus_months
+from lendcast.functions.parse import key_id, plus_months, valid_lengths
+from lendcast.operators.checkouts import latest_per_id
+from lendcast.sources.feed import ORDER_COLUMNS
 from lendcast.session import reuse
 
 # The catalog key: a title number with its descriptive attributes.
@@ -70,17 +72,35 @@ def window_counts(points: DataFrame, months: int, ts: str = "event_datetime") ->
 
 
 def catalog(events: DataFrame, months: int | None = 6, key: list[str] = CATALOG_KEY,
-            distinct_times: bool = True, label: str = LABEL, ts: str = "event_datetime") -> DataFrame:
+            distinct_times: bool = True, label: str = LABEL, ts: str = "event_datetime",
+            dedup: bool = False, rules: bool = False, keep_null_ids: bool = False) -> DataFrame:
     """The catalog: one row per key with ``first_checkout`` and the window label.
 
     ``months=None`` counts over all time (the lifetime count). Nulls in the key
     form their own groups. A key with a null ``item_bibnum`` gets label 0; a
     key with no readable time gets no row.
+
+    With ``dedup`` the records are reduced to the last readable record per id
+    here (``rules`` then also drops winners breaking the checkout table's
+    rules; ``keep_null_ids`` keeps id-less records). The id shuffle then moves
+    only the id, table order, key digest and time, never the key's text.
     """
-    ev = reuse(events.where(F.col(ts).isNotNull()).select(key_id(*key).alias("_kid"), *key, ts))
-    # Grouping on the key columns themselves keeps this a hash aggregate
-    # (string aggregation buffers would force a sort-based one).
-    attrs = ev.select("_kid", *key).distinct()
+    readable_ev = events.where(F.col(ts).isNotNull())
+    kid = key_id(*key).alias("_kid")
+    if dedup:
+        flags = [valid_lengths().alias("_ok")] if rules else []
+        narrow = readable_ev.select("event_id", *[c for c in ORDER_COLUMNS if c in events.columns], kid, ts, *flags)
+        narrow = latest_per_id(narrow, keep_null_ids=keep_null_ids)
+        if rules:
+            narrow = narrow.where("_ok")
+        ev = reuse(narrow.select("_kid", ts))
+        # Keys seen in any readable record, kept when a surviving record holds them.
+        attrs = readable_ev.select(kid, *key).distinct().join(ev.select("_kid").distinct(), "_kid", "left_semi")
+    else:
+        ev = reuse(readable_ev.select(kid, *key, ts))
+        # Grouping on the key columns themselves keeps this a hash aggregate
+        # (string aggregation buffers would force a sort-based one).
+        attrs = ev.select("_kid", *key).distinct()
     points = ev.select("_kid", ts)
     if distinct_times:
         points = points.distinct()

@@ -10,7 +10,7 @@ from lendcast.operators.catalog import (
     finished_by, with_label,
 )
 from lendcast.operators.checkouts import (
-    EVENT_COLUMNS, latest_per_id, loaded_checkouts, readable, shape_events, typed_records,
+    EVENT_COLUMNS, loaded_checkouts, readable, shape_events, typed_records,
 )
 from lendcast.plans import reference_sql as R
 from lendcast.plans.common import COHORT_START, FIT_END, HISTORY_END, events
@@ -24,7 +24,7 @@ CATALOG_COLUMNS = [*CATALOG_KEY, "first_checkout", LABEL]
 def loaded_catalog(spark: SparkSession, data_dir: str, months: int | None = 6,
                    distinct_times: bool = True) -> DataFrame:
     """The catalog over the loaded checkouts of the main feed."""
-    return catalog(loaded_checkouts(events(spark, data_dir)), months=months, distinct_times=distinct_times)
+    return catalog(events(spark, data_dir), months=months, distinct_times=distinct_times, dedup=True, rules=True)
 
 
 def build_catalog_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,8 +83,7 @@ FROM ev WHERE event_datetime IS NOT NULL GROUP BY {R.KEY}
 
 def catalog_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-month catalog counting every record, so simultaneous copies all count."""
-    ev = latest_per_id(readable(events(spark, data_dir)), keep_null_ids=True)
-    return catalog(ev, distinct_times=False)
+    return catalog(events(spark, data_dir), distinct_times=False, dedup=True, keep_null_ids=True)
 
 
 CATALOG_EVENT_COUNTS_SQL = "WITH " + R.events_cte() + ",\n" + \
@@ -145,7 +144,7 @@ def feature_matrix_as_of(spark: SparkSession, data_dir: str, as_of: str = HISTOR
     """Labelled training rows known at ``as_of``: titles whose six-month window had closed."""
     cut = F.lit(as_of).cast("timestamp_ntz")
     known = events(spark, data_dir).where(F.col("event_datetime") < cut)
-    cat = finished_by(catalog(loaded_checkouts(known), label="label"), as_of)
+    cat = finished_by(catalog(known, label="label", dedup=True, rules=True), as_of)
     return cat.select(*CATALOG_KEY, "first_checkout", "label")
 
 

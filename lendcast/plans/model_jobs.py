@@ -7,13 +7,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendcast.functions.parse import plus_months, valid_lengths
+from lendcast.functions.parse import plus_months
 from lendcast.ml import linear, passive_aggressive as pa
 from lendcast.ml.encoding import CATEGORICALS, categories_of, dummies, dummy_names, one_hot_long, vocabulary
 from lendcast.ml.pipeline_model import fit_demand_model, model_weights
 from lendcast.ml.split import fold, held_out
 from lendcast.operators.catalog import CATALOG_KEY, catalog, cohort, with_label
-from lendcast.operators.checkouts import latest_per_id, readable
+from lendcast.operators.checkouts import readable
 from lendcast.plans import reference_sql as R
 from lendcast.plans.common import COHORT_END, COHORT_START, FIT_END, events, table
 from lendcast.session import new_work_dir, reuse
@@ -32,11 +32,7 @@ def catalog_rows(spark: SparkSession, data_dir: str, validated: bool = False, de
     ev = readable(events(spark, data_dir))
     if before is not None:
         ev = ev.where(F.col("event_datetime") < F.lit(before).cast("timestamp_ntz"))
-    if dedup:
-        ev = latest_per_id(ev)
-    if validated:
-        ev = ev.where(valid_lengths())
-    return with_label(catalog(ev))
+    return with_label(catalog(ev, dedup=dedup, rules=validated))
 
 
 def training_rows(spark: SparkSession, data_dir: str, start: str, end: str, validated: bool = False) -> DataFrame:
