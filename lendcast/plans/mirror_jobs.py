@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from lendcast.plans.common import HISTORY_END, HISTORY_START, table
 from lendcast.session import new_work_dir
 from lendcast.sources.days import DAY, read_days, with_day, write_days
 from lendcast.sources.feed import checkout_feed
+from lendcast.sources.tables import publish_version
 from lendcast.sources.tsv import read_tsv, write_tsv
 
 # A day used when a job is asked about a single day without naming one.
@@ -66,7 +69,6 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_mirror_index(spark: SparkSession, data_dir: str, as_of: str = HISTORY_END,
                         out_dir: str | None = None) -> DataFrame:
     """Rebuild the day index from the object listing and publish it as the new index."""
-    from lendcast.sources.tables import publish_version
     spine = day_spine(spark, HISTORY_START, as_of)
     per_day = cov.objects_per_day(_listing(spark, data_dir))
     rebuilt = spine.join(per_day, DAY, "left").select(
@@ -138,12 +140,7 @@ def mirror_gap_days(spark: SparkSession, data_dir: str, as_of: str = HISTORY_END
     index = current_index(spark, index_root, seed=_index(spark, data_dir))
     typed = typed_records(checkout_feed(spark, data_dir))
     return backfill(spark, typed, index, day_spine(spark, HISTORY_START, as_of),
-                    f"{work}/days", index_root, f"{work}/runs/{_run_id()}", limit)
-
-
-def _run_id() -> str:
-    import uuid
-    return uuid.uuid4().hex
+                    f"{work}/days", index_root, f"{work}/runs/{uuid.uuid4().hex}", limit)
 
 
 MIRROR_GAP_DAYS_SQL = f"WITH {_SPINE}, {_MARKED},\n" + """

@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -69,7 +68,3 @@ def publish_version(df: DataFrame, root: str, partition_by: list[str] | None = N
         .write.mode("overwrite").text(_pointer(root))
     return spark.read.parquet(version)
 
-
-def single_value_table(spark: SparkSession, **values) -> DataFrame:
-    """A one-row DataFrame of named literal values (for small job state)."""
-    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])

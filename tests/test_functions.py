@@ -50,3 +50,15 @@ def test_tsv_round_trip_of_awkward_text(spark, tmp_path):
     back = sorted(map(tuple, read_tsv(spark, str(tmp_path / "t"), df.schema).collect()), key=str)
     want = sorted([r if r[0] != "None" else (None, r[1]) for r in rows], key=str)
     assert back == want
+
+
+def test_landed_json_keeps_every_record(spark, tmp_path):
+    from lendcast.operators.checkouts import shape_events
+    from lendcast.sources.feed import read_feed_json
+    # Made-up landed records: a quoted number, a missing field, an unreadable title number.
+    (tmp_path / "day.json").write_text(
+        '{"id": "a1", "bibnumber": "1", "checkoutdatetime": "2019-01-01T10:00:00.000"}\n'
+        '{"id": "a2", "bibnumber": "x", "subjects": "Maps", "checkoutdatetime": "2019-01-01T11:00:00.000"}\n')
+    rows = {r["event_id"]: r for r in shape_events(read_feed_json(spark, str(tmp_path / "day.json"))).collect()}
+    assert rows["a1"]["item_bibnum"] == 1 and rows["a1"]["item_subjects"] is None
+    assert rows["a2"]["item_bibnum"] is None and rows["a2"]["item_subjects"] == "Maps"
