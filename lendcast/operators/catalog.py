@@ -73,7 +73,8 @@ def window_counts(points: DataFrame, months: int, ts: str = "event_datetime") ->
 
 def catalog(events: DataFrame, months: int | None = 6, key: list[str] = CATALOG_KEY,
             distinct_times: bool = True, label: str = LABEL, ts: str = "event_datetime",
-            dedup: bool = False, rules: bool = False, keep_null_ids: bool = False) -> DataFrame:
+            dedup: bool = False, rules: bool = False, keep_null_ids: bool = False,
+            titles: DataFrame | None = None) -> DataFrame:
     """The catalog: one row per key with ``first_checkout`` and the window label.
 
     ``months=None`` counts over all time (the lifetime count). Nulls in the key
@@ -84,15 +85,22 @@ def catalog(events: DataFrame, months: int | None = 6, key: list[str] = CATALOG_
     here (``rules`` then also drops winners breaking the checkout table's
     rules; ``keep_null_ids`` keeps id-less records). The id shuffle then moves
     only the id, table order, key digest and time, never the key's text.
+    ``titles`` (a one-column ``item_bibnum`` table, nulls matching nulls)
+    limits the result to those title numbers; it applies after the id
+    de-duplication, which has to see every record.
     """
     readable_ev = events.where(F.col(ts).isNotNull())
     kid = key_id(*key).alias("_kid")
     if dedup:
         flags = [valid_lengths().alias("_ok")] if rules else []
-        narrow = readable_ev.select("event_id", *[c for c in ORDER_COLUMNS if c in events.columns], kid, ts, *flags)
+        narrow = readable_ev.select("event_id", *[c for c in ORDER_COLUMNS if c in events.columns],
+                                    kid, ts, "item_bibnum", *flags)
         narrow = latest_per_id(narrow, keep_null_ids=keep_null_ids)
         if rules:
             narrow = narrow.where("_ok")
+        if titles is not None:
+            narrow = _only_titles(narrow, titles)
+            readable_ev = _only_titles(readable_ev, titles)
         ev = reuse(narrow.select("_kid", ts))
         # Keys seen in any readable record, kept when a surviving record holds them.
         attrs = readable_ev.select(kid, *key).distinct().join(ev.select("_kid").distinct(), "_kid", "left_semi")
@@ -114,6 +122,11 @@ def catalog(events: DataFrame, months: int | None = 6, key: list[str] = CATALOG_
     return attrs.join(counts, "_kid").select(*key, "first_checkout", value.cast("bigint").alias(label))
 
 
+def _only_titles(df: DataFrame, titles: DataFrame) -> DataFrame:
+    t = titles.select(F.col("item_bibnum").alias("_t")).distinct()
+    return df.join(t, df.item_bibnum.eqNullSafe(t._t), "left_semi")
+
+
 def catalog_by_title(events: DataFrame, months: int = 6) -> DataFrame:
     """One row per title number, described by its earliest record.
 
