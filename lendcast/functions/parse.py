@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 # Checkout times are written as ISO local time with milliseconds.
 TIME_FORMAT = "YYYY-MM-DDTHH:MM:SS.mmm"
-_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+# Hours, minutes and seconds are range-checked here: the timestamp builder
+# would otherwise read second 60 as the next minute.
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$"
 _DIGITS_PATTERN = r"^[0-9]+$"
 
 # Declared column bounds of the checkout table (characters, not bytes).
