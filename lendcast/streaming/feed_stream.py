@@ -5,8 +5,14 @@ and keeps a checkpoint, so a restart resumes after the last committed
 micro-batch. Sinks are made idempotent per micro-batch:
 
 * appends go to a ``batch_id=N`` partition that a replayed batch overwrites;
-* upserted tables are versioned and each version records the batch that
-  produced it, so a replayed batch that was already applied is skipped.
+* upserts append the batch to a change log (``ChangeLog``), resolved on read
+  and compacted every few batches, so a batch costs its own size, not the
+  table's;
+* derived tables (daily counts, the catalog) rewrite only the day or title
+  folders a batch touches, recomputed from the stored records, so a replay
+  writes the same rows;
+* small state (model weights) is versioned with the batch that produced it,
+  so a replayed batch that was already applied is skipped.
 
 Upserts keep the record that is last in table order (file name, then row
 index), so the final tables equal a batch rebuild whatever the micro-batch
@@ -26,11 +32,11 @@ from pyspark.sql.utils import AnalysisException
 
 from lendcast.functions.parse import checkout_time, plus_months, valid_lengths
 from lendcast.ml import passive_aggressive as pa
-from lendcast.operators import refresh
 from lendcast.operators.catalog import CATALOG_KEY, catalog
 from lendcast.operators.checkouts import latest_per_id, readable, rule_breaks, shape_events
 from lendcast.sources.days import DAY
 from lendcast.sources.feed import RAW_COLUMNS, RAW_SCHEMA, with_table_order
+from lendcast.session import reuse
 from lendcast.sources.tables import exists
 
 BATCH = "batch_id"
@@ -125,14 +131,57 @@ class VersionedTable:
         return self.spark.read.parquet(version)
 
 
-def upsert_latest(table: VersionedTable, batch_rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-    """Fold a batch into a one-row-per-id table, the last record in table order winning.
+class ChangeLog:
+    """An upsert-by-id table kept as a compacted base plus one delta folder per micro-batch.
 
-    Returns (new version, previous version or None).
+    Appending a micro-batch writes only that batch (idempotently, under its
+    batch id); the current table -- the last record of each id in table
+    order -- is resolved when read. Every ``compact_every`` batches the
+    resolved table becomes the new base, and older deltas are ignored from
+    then on, so reads stay bounded by the base plus a few deltas.
     """
-    previous = table.read()
-    combined = batch_rows if previous is None else previous.unionByName(batch_rows)
-    return table.publish(latest_per_id(combined), batch_id), previous
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
+        self.spark = spark
+        self.base = VersionedTable(spark, f"{root}/base")
+        self.deltas = f"{root}/deltas"
+        self.compact_every = compact_every
+
+    def records(self, before_batch: int | None = None) -> DataFrame | None:
+        """Every stored version: the base and newer deltas (only those before ``before_batch``)."""
+        base = self.base.read()
+        base_batch = self.base.current()[1]
+        parts = [base] if base is not None else []
+        deltas = read_batches(self.spark, self.deltas)
+        if deltas is not None:
+            deltas = deltas.where(F.col(BATCH) > base_batch)
+            if before_batch is not None:
+                deltas = deltas.where(F.col(BATCH) < before_batch)
+            parts.append(deltas.drop(BATCH))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def current(self) -> DataFrame | None:
+        """The resolved table: one row per id."""
+        recs = self.records()
+        return latest_per_id(recs) if recs is not None else None
+
+    def latest_of(self, ids: DataFrame, before_batch: int) -> DataFrame | None:
+        """Current versions of the given ids as of before ``before_batch``."""
+        recs = self.records(before_batch)
+        return latest_per_id(recs.join(ids, "event_id", "left_semi")) if recs is not None else None
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, self.deltas, batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Fold deltas into a new base every ``compact_every`` batches."""
+        if (batch_id + 1) % self.compact_every == 0:
+            self.base.publish(self.current(), batch_id)
 
 
 def feed_to_days(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
@@ -157,73 +206,117 @@ def feed_to_days(spark: SparkSession, source: str, work: str, max_files: int | N
     return days.unionByName(rejects)
 
 
-def dedupe_events(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
+def dedupe_events(spark: SparkSession, source: str, work: str, max_files: int | None = None,
+                  compact_every: int = 16) -> DataFrame:
     """Keep a one-row-per-id checkout table current; corrections replace earlier versions."""
-    table = VersionedTable(spark, f"{work}/checkouts")
+    table = ChangeLog(spark, f"{work}/checkouts", compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if table.applied(batch_id):
-            return
-        upsert_latest(table, readable(shape_events(batch)), batch_id)
+        table.append(readable(shape_events(batch)).where(F.col("event_id").isNotNull()), batch_id)
+        table.compact(batch_id)
 
     run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
-    return table.read()
+    return table.current()
+
+
+def _touched_ids(log: ChangeLog, incoming: DataFrame, batch_id: int) -> DataFrame | None:
+    """Current versions, before this batch, of the ids a batch brings."""
+    return log.latest_of(incoming.select("event_id").distinct(), batch_id)
 
 
-def daily_checkouts(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
-    """Checkouts and titles per day, recounting the days each micro-batch touches."""
-    rows = VersionedTable(spark, f"{work}/checkouts")
-    counts = VersionedTable(spark, f"{work}/daily")
+def daily_checkouts(spark: SparkSession, source: str, work: str, max_files: int | None = None,
+                    compact_every: int = 16) -> DataFrame:
+    """Checkouts and titles per day, recounting only the days each micro-batch touches.
+
+    A day is touched when a batch adds a record on it or moves an id's
+    current version away from it. Its counts are recomputed from the stored
+    records (not patched), so replaying a batch rewrites the same values.
+    """
+    log = ChangeLog(spark, f"{work}/checkouts", compact_every)
+    counts_path = f"{work}/daily"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if counts.applied(batch_id):
-            return
-        incoming = readable(shape_events(batch))
-        if rows.applied(batch_id):
-            current, previous = rows.read(), None
-        else:
-            current, previous = upsert_latest(rows, incoming, batch_id)
-        ids = incoming.select("event_id").distinct()
+        incoming = readable(shape_events(batch)).where(F.col("event_id").isNotNull())
+        previous = _touched_ids(log, incoming, batch_id)
+        log.append(incoming, batch_id)
         touched = incoming.select(F.to_date("event_datetime").alias(DAY))
         if previous is not None:
-            touched = touched.unionByName(
-                previous.join(ids, "event_id", "left_semi").select(F.to_date("event_datetime").alias(DAY)))
-        touched = touched.distinct()
-        fresh = current.withColumn(DAY, F.to_date("event_datetime")).join(touched, DAY, "left_semi") \
-            .groupBy(DAY).agg(F.count(F.lit(1)).alias("n_checkouts"), F.count_distinct("item_bibnum").alias("n_titles"))
-        old = counts.read()
-        kept = old.join(touched, DAY, "left_anti") if old is not None else None
-        counts.publish(fresh if kept is None else kept.unionByName(fresh), batch_id)
+            touched = touched.unionByName(previous.select(F.to_date("event_datetime").alias(DAY)))
+        # One row per calendar day at most.
+        touched = F.broadcast(touched.distinct())
+        recs = log.records().withColumn(DAY, F.to_date("event_datetime"))
+        ids = recs.join(touched, DAY, "left_semi").select("event_id").distinct()
+        latest = latest_per_id(recs.join(ids, "event_id", "left_semi")).join(touched, DAY, "left_semi")
+        per_day = latest.groupBy(DAY).agg(
+            F.count(F.lit(1)).alias("n_checkouts"), F.count_distinct("item_bibnum").alias("n_titles"))
+        rows = touched.join(per_day, DAY, "left").select(
+            DAY, F.coalesce("n_checkouts", F.lit(0)).alias("n_checkouts"),
+            F.coalesce("n_titles", F.lit(0)).alias("n_titles"))
+        reuse(rows).repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(DAY).parquet(counts_path)
+        log.compact(batch_id)
 
     run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
-    return counts.read()
+    if not exists(spark, counts_path):
+        return spark.createDataFrame([], f"{DAY} date, n_checkouts long, n_titles long")
+    return spark.read.parquet(counts_path).where(F.col("n_checkouts") > 0) \
+        .select(DAY, "n_checkouts", "n_titles")
+
 
+CATALOG_BUCKETS = 64
 
-def catalog_refresh(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
-    """Keep the six-month catalog current, recomputing only the titles each micro-batch touches."""
-    rows = VersionedTable(spark, f"{work}/checkouts")
-    cat = VersionedTable(spark, f"{work}/catalog")
+
+def catalog_refresh(spark: SparkSession, source: str, work: str, max_files: int | None = None,
+                    compact_every: int = 16, buckets: int = CATALOG_BUCKETS) -> DataFrame:
+    """Keep the six-month catalog current, recomputing only the titles each micro-batch touches.
+
+    The catalog is stored in ``buckets`` folders by title number; a batch
+    rewrites only the folders of titles it touches (titles its records name,
+    and titles an id moves away from). Rows are recomputed from the stored
+    records, so a replayed batch writes the same rows.
+    """
+    log = ChangeLog(spark, f"{work}/checkouts", compact_every)
+    path = f"{work}/catalog"
+    bucket = F.pmod(F.xxhash64("item_bibnum"), F.lit(buckets)).alias("_bucket")
+
+    def same_title(df: DataFrame, titles: DataFrame) -> DataFrame:
+        return df.join(titles, df.item_bibnum.eqNullSafe(titles._t), "left_semi")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if cat.applied(batch_id):
-            return
-        incoming = readable(shape_events(batch))
-        if rows.applied(batch_id):
-            current, previous = rows.read(), None
-        else:
-            current, previous = upsert_latest(rows, incoming, batch_id)
-        loaded = current.where(valid_lengths())
-        old_loaded = previous.where(valid_lengths()) if previous is not None else current.limit(0)
-        touched = refresh.touched_titles(old_loaded, loaded, incoming.where(F.col("event_id").isNotNull()))
-        old = cat.read()
-        if old is None:
-            new = catalog(loaded)
-        else:
-            new = refresh.refresh_catalog(old, loaded, touched)
-        cat.publish(new.select(*CATALOG_KEY, "first_checkout", "first_6mo_checkouts"), batch_id)
+        incoming = readable(shape_events(batch)).where(F.col("event_id").isNotNull())
+        previous = _touched_ids(log, incoming, batch_id)
+        log.append(incoming, batch_id)
+        titles = incoming.select(F.col("item_bibnum").alias("_t"))
+        if previous is not None:
+            titles = titles.unionByName(previous.select(F.col("item_bibnum").alias("_t")))
+        titles = reuse(titles.distinct())
+        recs = log.records()
+        ids = same_title(recs, titles).select("event_id").distinct()
+        latest = same_title(latest_per_id(recs.join(ids, "event_id", "left_semi")), titles).where(valid_lengths())
+        fresh = catalog(latest).select(*CATALOG_KEY, "first_checkout", "first_6mo_checkouts")
+        touched_buckets = titles.select(F.pmod(F.xxhash64("_t"), F.lit(buckets)).alias("_bucket")).distinct()
+        rows = fresh.select("*", bucket, F.lit(True).alias("_live"))
+        if exists(spark, path):
+            old = spark.read.parquet(path).join(touched_buckets, "_bucket", "left_semi").where("_live")
+            rows = rows.unionByName(old.join(titles, old.item_bibnum.eqNullSafe(titles._t), "left_anti"))
+        # A touched folder always gets a marker row, so emptied folders are replaced too.
+        markers = touched_buckets.select(*[F.lit(None).cast(t).alias(c) for c, t in CATALOG_TYPES],
+                                         "_bucket", F.lit(False).alias("_live"))
+        reuse(rows.unionByName(markers)).repartition("_bucket").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
+        log.compact(batch_id)
 
     run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
-    return cat.read()
+    if not exists(spark, path):
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in CATALOG_TYPES))
+    return spark.read.parquet(path).where("_live").drop("_bucket", "_live")
+
+
+CATALOG_TYPES = [
+    ("item_bibnum", "bigint"), ("item_type", "string"), ("item_collection", "string"),
+    ("item_title", "string"), ("item_subjects", "string"), ("first_checkout", "timestamp_ntz"),
+    ("first_6mo_checkouts", "bigint"),
+]
 
 
 def validate_feed(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
@@ -271,7 +364,7 @@ def online_training(spark: SparkSession, source: str, vocab: dict[str, list[str]
     checkout. Titles first checked out after ``start`` are learned once each,
     in the order their windows close; the weights are saved with the batch id.
     """
-    rows = VersionedTable(spark, f"{work}/checkouts")
+    log = ChangeLog(spark, f"{work}/checkouts")
     learned = f"{work}/learned"
     state = VersionedTable(spark, f"{work}/weights")
     names = pa.feature_names(vocab)
@@ -279,9 +372,8 @@ def online_training(spark: SparkSession, source: str, vocab: dict[str, list[str]
     def process(batch: DataFrame, batch_id: int) -> None:
         if state.applied(batch_id):
             return
-        incoming = readable(shape_events(batch))
-        current = rows.read() if rows.applied(batch_id) else upsert_latest(rows, incoming, batch_id)[0]
-        loaded = current.where(valid_lengths())
+        log.append(readable(shape_events(batch)).where(F.col("event_id").isNotNull()), batch_id)
+        loaded = log.current().where(valid_lengths())
         horizon = loaded.agg(F.max("event_datetime")).scalar()
         cat = catalog(loaded).where(
             (F.col("first_checkout") > F.lit(start).cast("timestamp_ntz"))
@@ -296,6 +388,7 @@ def online_training(spark: SparkSession, source: str, vocab: dict[str, list[str]
             [r["weight"] for r in prev.orderBy("feature_index").collect()])
         w = pa.fit(new_rows, vocab, shards=shards, passes=1, start=w)
         write_batch(new_rows.select(*CATALOG_KEY), learned, batch_id)
+        log.compact(batch_id)
         state.publish(spark.createDataFrame([(i, n, float(x)) for i, (n, x) in enumerate(zip(names, w))],
                                             "feature_index int, feature string, weight double"), batch_id)
 

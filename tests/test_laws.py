@@ -118,3 +118,14 @@ def test_versioned_table_knows_applied_batches(spark, tmp_path):
     table.publish(spark.range(3), 4)
     assert table.applied(4) and table.applied(2) and not table.applied(5)
     assert table.read().count() == 3
+
+
+def test_stream_daily_counts_with_compaction(spark, landing):
+    _land(landing, FILES)
+    got = {r["event_date"]: (r["n_checkouts"], r["n_titles"]) for r in
+           fs.daily_checkouts(spark, f"{landing}/landing", f"{landing}/daily", max_files=1, compact_every=2).collect()}
+    assert got == {dt.date(2019, 2, 1): (1, 1), dt.date(2019, 1, 31): (1, 1), dt.date(2019, 7, 31): (1, 1),
+                   dt.date(2018, 12, 30): (1, 1)}
+    table = fs.dedupe_events(spark, f"{landing}/landing", f"{landing}/dedupe", max_files=1, compact_every=2)
+    got_rows = sorted(map(tuple, table.select("event_id", "event_datetime", "item_bibnum").collect()), key=str)
+    assert got_rows == _batch_checkouts(spark, landing)
