@@ -251,9 +251,15 @@ def daily_checkouts(spark: SparkSession, source: str, work: str, max_files: int
             F.count(F.lit(1)).alias("n_checkouts"), F.count_distinct("item_bibnum").alias("n_titles"))
         rows = touched.join(per_day, DAY, "left").select(
             DAY, F.coalesce("n_checkouts", F.lit(0)).alias("n_checkouts"),
-            F.coalesce("n_titles", F.lit(0)).alias("n_titles"))
-        reuse(rows).repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(DAY).parquet(counts_path)
+            F.coalesce("n_titles", F.lit(0)).alias("n_titles"), F.trunc(DAY, "month").alias("_month"))
+        if exists(spark, counts_path):
+            months = rows.select("_month").distinct()
+            kept = spark.read.parquet(counts_path).join(months, "_month", "left_semi") \
+                .join(touched, DAY, "left_anti")
+            rows = rows.unionByName(kept.select(*rows.columns))
+        # Counts are stored in month folders; a batch rewrites the months it touches.
+        reuse(rows).repartition("_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("_month").parquet(counts_path)
         log.compact(batch_id)
 
     run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
