@@ -12,7 +12,7 @@ from lendcast.operators.catalog import (
 from lendcast.operators.checkouts import (
     EVENT_COLUMNS, loaded_checkouts, readable, shape_events, typed_records,
 )
-from lendcast.plans import reference_sql as R
+from lendcast.plans import sql_definitions as R
 from lendcast.plans.common import COHORT_START, FIT_END, HISTORY_END, events
 from lendcast.session import new_work_dir
 from lendcast.sources.feed import RAW_COLUMNS, checkout_feed

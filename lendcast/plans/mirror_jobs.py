@@ -11,7 +11,7 @@ from lendcast.operators import coverage as cov
 from lendcast.operators.checkouts import LOAD_COLUMNS, shape_events, typed_records
 from lendcast.operators.mirror import backfill, current_index, load_since, refetch_day
 from lendcast.operators.reports import day_spine
-from lendcast.plans import reference_sql as R
+from lendcast.plans import sql_definitions as R
 from lendcast.plans.common import HISTORY_END, HISTORY_START, table
 from lendcast.session import new_work_dir
 from lendcast.sources.days import DAY, read_days, with_day, write_days

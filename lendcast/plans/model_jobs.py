@@ -15,7 +15,7 @@ from lendcast.ml.pipeline_model import fit_demand_model, model_weights
 from lendcast.ml.split import fold, held_out
 from lendcast.operators.catalog import CATALOG_KEY, catalog, cohort, with_label
 from lendcast.operators.checkouts import readable
-from lendcast.plans import reference_sql as R
+from lendcast.plans import sql_definitions as R
 from lendcast.plans.common import COHORT_END, COHORT_START, FIT_END, events, table
 from lendcast.session import new_work_dir, reuse
 from lendcast.sources.tables import materialize

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendcast.operators import reports
 from lendcast.operators.checkouts import checkouts
-from lendcast.plans import reference_sql as R
+from lendcast.plans import sql_definitions as R
 from lendcast.plans.common import HISTORY_END, HISTORY_START, events
 
 _CHECKOUTS = "WITH " + R.events_cte() + ",\n" + R.latest_cte("ev", "co", "event_datetime IS NOT NULL")

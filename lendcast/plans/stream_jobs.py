@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendcast.ml.encoding import categories_of, vocabulary
 from lendcast.plans import model_jobs
-from lendcast.plans import reference_sql as R
+from lendcast.plans import sql_definitions as R
 from lendcast.plans.common import COHORT_START, FIT_END
 from lendcast.session import new_work_dir
 from lendcast.sources.feed import table_path

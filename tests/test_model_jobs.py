@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from lendcast.plans import estimate_jobs, model_jobs, stream_jobs
-from lendcast.plans import reference_sql as R
+from lendcast.plans import sql_definitions as R
 from tests.compare import duck_rows
 
 
