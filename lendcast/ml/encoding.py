@@ -72,9 +72,16 @@ def dummies(rows: DataFrame, categories: dict[str, list[str]], keep: list[str])
     return rows.select(*keep, *cols)
 
 
+# Upper bound on vocabulary entries brought to the driver.
+MAX_VOCABULARY = 100_000
+
+
 def categories_of(vocab: DataFrame, cols: list[str] = CATEGORICALS) -> dict[str, list[str]]:
-    """The fitted vocabulary as Python lists (it is small: one entry per distinct code)."""
+    """The fitted vocabulary as Python lists (one entry per distinct code, size-checked)."""
+    rows = vocab.orderBy("source_column", "slot").select("source_column", "category").limit(MAX_VOCABULARY + 1).collect()
+    if len(rows) > MAX_VOCABULARY:
+        raise ValueError("vocabulary too large to encode as indicator columns")
     out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in vocab.orderBy("source_column", "slot").select("source_column", "category").collect():
+    for r in rows:
         out[r["source_column"]].append(r["category"])
     return out
