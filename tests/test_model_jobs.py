@@ -189,3 +189,14 @@ def test_dummies_equal_one_hot(spark, data):
         on = {n.split("#")[0] for n in names if r[n] == 1}
         want = {f"item_type={r['item_type']}", f"item_collection={r['item_collection']}"} & {n.split("#")[0] for n in names}
         assert on == want
+
+
+def test_copies_to_buy_follows_its_rule(spark, data):
+    from lendcast.plans import purchase_jobs
+    rows = purchase_jobs.copies_to_buy(spark, data).collect()
+    assert len(rows) == len(duck_rows(data, "SELECT DISTINCT item_bibnum FROM new_releases"))
+    turnover = purchase_jobs.title_copy_turnover(spark, data).collect()
+    rates = {r["n_checkouts"] / r["n_copies"] for r in turnover}
+    for r in rows:
+        assert r["checkouts_per_copy"] in rates
+        assert r["suggested_copies"] == max(1, math.ceil(r["predicted_checkouts"] / r["checkouts_per_copy"]))
