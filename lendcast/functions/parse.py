@@ -58,6 +58,27 @@ def checkout_time(c: str | Column) -> Column:
     return F.when(s.rlike(_TIME_PATTERN), made)
 
 
+def _feed_text(bound: str) -> str:
+    """A date or timestamp bound written the way feed times are ('2016-01-01 00:00' -> '2016-01-01T00:00')."""
+    return bound.strip().replace(" ", "T")
+
+
+def time_text_range(c: str | Column, start: str | None = None, end: str | None = None) -> Column:
+    """A condition on raw time text keeping every valid time in ``[start, end)``.
+
+    Valid feed times are fixed-width ISO text, so text order is time order and
+    this condition can be pushed into the Parquet scan to skip row groups; the
+    exact condition on the parsed time is applied afterwards. Unreadable text
+    may pass or fail it, since parsing rejects it anyway.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (_col(c) >= F.lit(_feed_text(start)))
+    if end is not None:
+        cond = cond & (_col(c) < F.lit(_feed_text(end)))
+    return cond
+
+
 def plus_months(ts: str | Column, months: int) -> Column:
     """Add calendar months to a timestamp, keeping the time of day and clamping at month end.
 

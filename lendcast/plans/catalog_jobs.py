@@ -142,8 +142,7 @@ WHERE first_checkout > TIMESTAMP '2005-04-12 00:00:00' AND first_checkout < TIME
 
 def feature_matrix_as_of(spark: SparkSession, data_dir: str, as_of: str = HISTORY_END + " 00:00:00") -> DataFrame:
     """Labelled training rows known at ``as_of``: titles whose six-month window had closed."""
-    cut = F.lit(as_of).cast("timestamp_ntz")
-    known = events(spark, data_dir).where(F.col("event_datetime") < cut)
+    known = events(spark, data_dir, end=as_of)
     cat = finished_by(catalog(known, label="label", dedup=True, rules=True), as_of)
     return cat.select(*CATALOG_KEY, "first_checkout", "label")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from lendcast.operators.checkouts import LOAD_COLUMNS, shape_events, typed_recor
 from lendcast.operators.mirror import backfill, current_index, load_since, refetch_day
 from lendcast.operators.reports import day_spine
 from lendcast.plans import sql_definitions as R
-from lendcast.plans.common import HISTORY_END, HISTORY_START, table
+from lendcast.plans.common import HISTORY_END, HISTORY_START, events, table
 from lendcast.session import new_work_dir
 from lendcast.sources.days import DAY, read_days, with_day, write_days
 from lendcast.sources.feed import checkout_feed
@@ -206,10 +207,8 @@ WHERE CAST(checkoutdatetime AS DATE) BETWEEN DATE '2005-04-13' AND DATE '2019-03
 
 def day_slice(spark: SparkSession, data_dir: str, day: str = SAMPLE_DAY) -> DataFrame:
     """Records of one calendar day: midnight up to, not including, the next midnight."""
-    ev = shape_events(checkout_feed(spark, data_dir))
-    lo = F.lit(day).cast("date").cast("timestamp_ntz")
-    hi = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
-    return ev.where((F.col("event_datetime") >= lo) & (F.col("event_datetime") < hi)).select(
+    next_day = (dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()
+    return events(spark, data_dir, start=day, end=next_day).select(
         F.col("event_id").alias("id"), F.col("item_bibnum").alias("bibnumber"), "event_datetime")
 
 

@@ -30,9 +30,7 @@ def catalog_rows(spark: SparkSession, data_dir: str, validated: bool = False, de
     ``dedup`` keeps the last record per id; ``validated`` also applies the
     checkout table's rules; ``before`` keeps only checkouts before that time.
     """
-    ev = readable(events(spark, data_dir))
-    if before is not None:
-        ev = ev.where(F.col("event_datetime") < F.lit(before).cast("timestamp_ntz"))
+    ev = readable(events(spark, data_dir, end=before))
     return with_label(catalog(ev, dedup=dedup, rules=validated))
 
 

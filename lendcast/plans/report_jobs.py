@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendcast.operators import reports
 from lendcast.operators.checkouts import checkouts
@@ -113,7 +112,7 @@ FROM co GROUP BY item_bibnum
 
 def dormant_titles(spark: SparkSession, data_dir: str, as_of: str = HISTORY_END) -> DataFrame:
     """Titles not borrowed for a year or more before ``as_of``."""
-    ev = events(spark, data_dir).where(F.col("event_datetime") < F.lit(as_of).cast("timestamp_ntz"))
+    ev = events(spark, data_dir, end=as_of)
     return reports.dormant(checkouts(ev, require_bibnum=True), as_of)
 
 
