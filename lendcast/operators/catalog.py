@@ -105,10 +105,11 @@ def catalog(events: DataFrame, months: int | None = 6, key: list[str] = CATALOG_
         # Keys seen in any readable record, kept when a surviving record holds them.
         attrs = readable_ev.select(kid, *key).distinct().join(ev.select("_kid").distinct(), "_kid", "left_semi")
     else:
-        ev = reuse(readable_ev.select(kid, *key, ts))
+        ev = reuse(readable_ev.select(kid, ts))
         # Grouping on the key columns themselves keeps this a hash aggregate
-        # (string aggregation buffers would force a sort-based one).
-        attrs = ev.select("_kid", *key).distinct()
+        # (string aggregation buffers would force a sort-based one), and the
+        # map-side partial aggregate sends each key's text once per task.
+        attrs = readable_ev.select(kid, *key).distinct()
     points = ev.select("_kid", ts)
     if distinct_times:
         points = points.distinct()
@@ -135,8 +136,8 @@ def catalog_by_title(events: DataFrame, months: int = 6) -> DataFrame:
     times of the title over all its attribute variants.
     """
     attrs = ["item_type", "item_collection", "item_title", "item_subjects"]
-    ev = reuse(events.where(F.col("event_datetime").isNotNull() & F.col("item_bibnum").isNotNull())
-               .select("item_bibnum", "event_id", "event_datetime", *attrs))
+    ev = events.where(F.col("event_datetime").isNotNull() & F.col("item_bibnum").isNotNull()) \
+        .select("item_bibnum", "event_id", "event_datetime", *attrs)
     # min over a struct orders field by field; nulls sort first in a struct
     # comparison, so each text field is preceded by a null flag to put nulls last.
     rank = F.struct(
@@ -151,7 +152,7 @@ def catalog_by_title(events: DataFrame, months: int = 6) -> DataFrame:
         *[F.col(f"_m.{c}").alias(c) for c in attrs],
     )
     counts = window_counts(
-        ev.select(F.col("item_bibnum").alias("_kid"), "event_datetime").distinct(), months,
+        reuse(ev.select(F.col("item_bibnum").alias("_kid"), "event_datetime").distinct()), months,
     ).drop("first_checkout")
     return firsts.join(counts, "_kid").select(
         "item_bibnum", "first_checkout", *attrs, F.col("_count").cast("bigint").alias(LABEL),
