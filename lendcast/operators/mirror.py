@@ -7,10 +7,13 @@ index marks it, so a crash leaves a gap that the next run rewrites in full.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendcast.operators.checkouts import EVENT_COLUMNS, RENAMES, table_rule
+from lendcast.functions.parse import time_text_range
+from lendcast.operators.checkouts import EVENT_COLUMNS, RENAMES, table_rule, typed_records
 from lendcast.operators.coverage import missing_days
 from lendcast.sources.days import DAY, read_days, with_day, write_days
 from lendcast.sources.feed import RAW_COLUMNS
@@ -34,16 +37,25 @@ def mark_mirrored(index: DataFrame, days: DataFrame, index_root: str) -> DataFra
     return publish_version(kept.unionByName(marked).coalesce(1), index_root)
 
 
-def backfill(spark: SparkSession, typed: DataFrame, index: DataFrame, spine: DataFrame,
+def _days_of(raw: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Typed records of days ``first`` to ``last``; the range also prunes the raw scan."""
+    bounds = time_text_range("checkoutdatetime", first.isoformat(), (last + dt.timedelta(days=1)).isoformat())
+    return with_day(typed_records(raw.where(bounds)), "checkoutdatetime")
+
+
+def backfill(spark: SparkSession, raw: DataFrame, index: DataFrame, spine: DataFrame,
              store: str, index_root: str, work: str, limit: int | None = None) -> DataFrame:
     """Store the oldest ``limit`` unmirrored days (all if None or <= 0) and mark them mirrored.
 
-    ``typed`` holds typed raw records. Returns (event_date, n_rows) per taken
+    ``raw`` holds raw feed records. Returns (event_date, n_rows) per taken
     day, counting the records stored; days without records get 0.
     """
     taken = materialize(missing_days(spine, index, limit).select(DAY), f"{work}/taken", mode="errorifexists")
+    first, last = taken.agg(F.min(DAY), F.max(DAY)).collect()[0]
+    if first is None:
+        return spark.createDataFrame([], f"{DAY} date, n_rows long")
     # The taken days are a subset of the calendar: a few thousand dates at most.
-    records = with_day(typed, "checkoutdatetime").join(F.broadcast(taken), DAY, "left_semi")
+    records = _days_of(raw, first, last).join(F.broadcast(taken), DAY, "left_semi")
     write_days(records.select(*RAW_COLUMNS, DAY), store)
     stored = read_days(spark, store).join(F.broadcast(taken), DAY, "left_semi") \
         .groupBy(DAY).agg(F.count(F.lit(1)).alias("_n"))
@@ -55,11 +67,12 @@ def backfill(spark: SparkSession, typed: DataFrame, index: DataFrame, spine: Dat
     return log
 
 
-def refetch_day(spark: SparkSession, typed: DataFrame, index: DataFrame, day: str,
+def refetch_day(spark: SparkSession, raw: DataFrame, index: DataFrame, day: str,
                 store: str, index_root: str) -> DataFrame:
     """Rewrite one day's folder from the feed, mark it mirrored, and return its stored rows."""
     d = F.lit(day).cast("date")
-    records = with_day(typed, "checkoutdatetime").where(F.col(DAY) == d)
+    the_day = dt.date.fromisoformat(day)
+    records = _days_of(raw, the_day, the_day).where(F.col(DAY) == d)
     write_days(records.select(*RAW_COLUMNS, DAY), store)
     mark_mirrored(index, spark.range(1).select(d.alias(DAY)), index_root)
     if not exists(spark, store):

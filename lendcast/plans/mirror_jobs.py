@@ -139,8 +139,7 @@ def mirror_gap_days(spark: SparkSession, data_dir: str, as_of: str = HISTORY_END
     work = out_dir or new_work_dir(spark, "mirror")
     index_root = f"{work}/index"
     index = current_index(spark, index_root, seed=_index(spark, data_dir))
-    typed = typed_records(checkout_feed(spark, data_dir))
-    return backfill(spark, typed, index, day_spine(spark, HISTORY_START, as_of),
+    return backfill(spark, checkout_feed(spark, data_dir), index, day_spine(spark, HISTORY_START, as_of),
                     f"{work}/days", index_root, f"{work}/runs/{uuid.uuid4().hex}", limit)
 
 
@@ -156,8 +155,7 @@ def mirror_one_day(spark: SparkSession, data_dir: str, day: str = SAMPLE_DAY, ou
     work = out_dir or new_work_dir(spark, "mirror")
     index_root = f"{work}/index"
     index = current_index(spark, index_root, seed=_index(spark, data_dir))
-    typed = typed_records(checkout_feed(spark, data_dir))
-    return refetch_day(spark, typed, index, day, f"{work}/days", index_root)
+    return refetch_day(spark, checkout_feed(spark, data_dir), index, day, f"{work}/days", index_root)
 
 
 _TYPED_RAW = f"""SELECT id, {R.typed_digits('checkoutyear')} AS checkoutyear, {R.typed_digits('bibnumber')} AS bibnumber,
