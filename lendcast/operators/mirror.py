@@ -102,7 +102,11 @@ def load_since(typed_days: DataFrame, index: DataFrame, since: str, table: str,
     )
     spark = typed_days.sparkSession
     accepted = judged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
-    rejected = judged.where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
+    # Rejected records keep their table position, so a rerun skips those already quarantined.
+    rejected = judged.where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason", "_src", "_file", "_row")
+    if exists(spark, quarantine):
+        rejected = rejected.join(spark.read.parquet(quarantine).select("_src", "_file", "_row"),
+                                 ["_src", "_file", "_row"], "left_anti")
     rejected.write.mode("append").parquet(quarantine)
     if exists(spark, table):
         accepted = accepted.join(spark.read.parquet(table).select("event_id"), "event_id", "left_anti")

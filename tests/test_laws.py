@@ -129,3 +129,11 @@ def test_stream_daily_counts_with_compaction(spark, landing):
     table = fs.dedupe_events(spark, f"{landing}/landing", f"{landing}/dedupe", max_files=1, compact_every=2)
     got_rows = sorted(map(tuple, table.select("event_id", "event_datetime", "item_bibnum").collect()), key=str)
     assert got_rows == _batch_checkouts(spark, landing)
+
+
+def test_loading_twice_loads_and_quarantines_nothing_new(spark, small_dir, tmp_path):
+    out = str(tmp_path / "load")
+    first = mirror_jobs.load_mirror_since(spark, small_dir, out_dir=out).count()
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    assert mirror_jobs.load_mirror_since(spark, small_dir, out_dir=out).count() == first
+    assert spark.read.parquet(f"{out}/quarantine").count() == quarantined
