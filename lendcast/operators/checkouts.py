@@ -153,22 +153,23 @@ def constraint_violations(raw: DataFrame) -> DataFrame:
     ``duplicate_id`` counts all records of the id; the other rules count the
     breaking records. Null ids form a single ``null_id`` row.
     """
-    rules = F.array_compact(F.array(
-        F.when(F.col("id").isNull(), F.lit("null_id")),
-        F.when(F.char_length("id") > MAX_ID, F.lit("id_too_long")),
-        F.when(F.char_length("itemtype") > MAX_CODE, F.lit("type_too_long")),
-        F.when(F.char_length("collection") > MAX_CODE, F.lit("collection_too_long")),
-        F.when(F.char_length("callnumber") > MAX_CALLNUM, F.lit("callnum_too_long")),
-    ))
-    per_record = (
-        raw.select(F.col("id").alias("event_id"), F.explode(rules).alias("violated_rule"))
-        .groupBy("violated_rule", "event_id").agg(F.count(F.lit(1)).alias("n_records"))
+    breaks = {
+        "null_id": F.col("id").isNull(),
+        "id_too_long": F.char_length("id") > MAX_ID,
+        "type_too_long": F.char_length("itemtype") > MAX_CODE,
+        "collection_too_long": F.char_length("collection") > MAX_CODE,
+        "callnum_too_long": F.char_length("callnumber") > MAX_CALLNUM,
+    }
+    # One pass: per id, its record count and how many of its records break each rule.
+    per_id = raw.groupBy(F.col("id").alias("event_id")).agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.count_if(cond).alias(rule) for rule, cond in breaks.items()],
     )
-    duplicates = (
-        raw.where(F.col("id").isNotNull())
-        .groupBy(F.col("id").alias("event_id")).agg(F.count(F.lit(1)).alias("n_records"))
-        .where(F.col("n_records") > 1)
-        .select(F.lit("duplicate_id").alias("violated_rule"), "event_id", "n_records")
+    duplicate = F.when(F.col("event_id").isNotNull() & (F.col("_all") > 1), F.col("_all")).otherwise(0)
+    pairs = F.array(
+        *[F.struct(F.lit(rule).alias("violated_rule"), F.col(rule).alias("n_records")) for rule in breaks],
+        F.struct(F.lit("duplicate_id").alias("violated_rule"), duplicate.alias("n_records")),
     )
-    return per_record.unionByName(duplicates)
+    return per_id.select("event_id", F.inline(pairs)).where(F.col("n_records") > 0) \
+        .select("violated_rule", "event_id", "n_records")
 

@@ -106,7 +106,12 @@ def subject_headings(checkouts: DataFrame) -> DataFrame:
 
 
 def with_share(counts: DataFrame, n_col: str = "n_checkouts") -> DataFrame:
-    """Add ``share_of_all``: each row's count over the total, by a scalar subquery."""
+    """Add ``share_of_all``: each row's count over the total.
+
+    The counts are computed once; the total is a scalar subquery over them,
+    so the source is not read a second time.
+    """
+    counts = reuse(counts)
     total = counts.agg(F.sum(n_col)).scalar()
     return counts.withColumn("share_of_all", F.col(n_col) / total)
 

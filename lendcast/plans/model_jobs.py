@@ -62,7 +62,7 @@ CATEGORY_VOCABULARY_SQL = _CAT + f",\n{_COHORT},\n{_VOCAB}\n" + \
 
 def one_hot_encoding(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = FIT_END) -> DataFrame:
     """Every catalog row's known type and collection as long-form indicator rows."""
-    rows = catalog_rows(spark, data_dir)
+    rows = reuse(catalog_rows(spark, data_dir))
     vocab = vocabulary(cohort(rows, start, end))
     return one_hot_long(rows, vocab, keep=CATALOG_KEY)
 
