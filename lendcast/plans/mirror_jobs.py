@@ -185,14 +185,10 @@ FROM lat WHERE {R.VALID}
 
 def events_in_day_range(spark: SparkSession, data_dir: str, start: str = HISTORY_START,
                         end: str = "2019-03-31", out_dir: str | None = None) -> DataFrame:
-    """Stored records of the days from ``start`` to ``end``; only those days are read.
-
-    The store is partitioned by month and sorted by day within each month, so
-    the range prunes whole month folders and then row groups by day.
-    """
+    """Stored records of the days from ``start`` to ``end``; only those days' folders are read."""
     store = out_dir or new_work_dir(spark, "days")
     typed = with_day(typed_records(checkout_feed(spark, data_dir)), "checkoutdatetime")
-    write_days(typed.where(F.col(DAY).isNotNull()), store, by="month")
+    write_days(typed.where(F.col(DAY).isNotNull()), store, replace_present_only=False)
     return read_days(spark, store, start, end).select(
         DAY, "id", "bibnumber", "itemtype", "collection", "callnumber", "itemtitle", "subjects",
         F.col("checkoutdatetime").alias("event_datetime"))

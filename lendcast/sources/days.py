@@ -21,13 +21,15 @@ def with_day(df: DataFrame, ts: str) -> DataFrame:
 MONTH = "event_month"
 
 
-def write_days(df: DataFrame, path: str, by: str = "day", max_records_per_file: int = 1_000_000) -> None:
+def write_days(df: DataFrame, path: str, by: str = "day", max_records_per_file: int = 1_000_000,
+               replace_present_only: bool = True) -> None:
     """Write rows into one folder per day (``by='day'``) or per month, replacing only those present.
 
     Rows are clustered by folder before the write so each folder is written
-    by few tasks and gets few files. Month folders hold their rows sorted by
-    day, so Parquet statistics still let a day filter skip row groups; they
-    suit histories with few records per day.
+    by one task as few files. Month folders hold their rows sorted by day, so
+    Parquet statistics still let a day filter skip row groups; they suit
+    histories with few records per day. ``replace_present_only=False`` is
+    for a new store: it skips the staging that per-folder replacement needs.
     """
     if by == "day":
         parts, data = [DAY], df.repartition(DAY)
@@ -36,7 +38,7 @@ def write_days(df: DataFrame, path: str, by: str = "day", max_records_per_file:
         parts, data = [MONTH], data.repartition(MONTH).sortWithinPartitions(MONTH, DAY)
     (
         data.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if replace_present_only else "static")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*parts)
         .parquet(path)
