@@ -73,19 +73,15 @@ def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``batch_id=N``, replacing whatever a replay wrote before.
+    """Write one micro-batch's rows to ``path/batch_id=N``, replacing whatever a replay wrote there.
 
     Rows are clustered by the partition columns first, so each folder is
     written by one task as one file.
     """
+    writer = (df.repartition(*partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
-        df = df.repartition(*partition_by)
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH, *(partition_by or []))
-        .parquet(path)
-    )
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
