@@ -183,23 +183,24 @@ class ChangeLog:
 def feed_to_days(spark: SparkSession, source: str, work: str, max_files: int | None = None) -> DataFrame:
     """Land records in day folders exactly once; unreadable ones go to a rejects folder.
 
+    Each micro-batch also records how many rows it stored per day (and how
+    many it rejected) under the same batch id, so the summary reads those
+    small tables instead of the stored records, and a replayed batch replaces
+    its counts together with its files.
     Returns rows per stored day and, on a null-day row, the rejected count.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select(*RAW_COLUMNS, "_file", "_row", F.to_date(checkout_time("checkoutdatetime")).alias(DAY))
+        parsed = reuse(batch.select(*RAW_COLUMNS, "_file", "_row",
+                                    F.to_date(checkout_time("checkoutdatetime")).alias(DAY)))
         write_batch(parsed.where(F.col(DAY).isNotNull()), f"{work}/days", batch_id, [DAY])
         write_batch(parsed.where(F.col(DAY).isNull()).drop(DAY), f"{work}/rejects", batch_id)
+        write_batch(parsed.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_rows")), f"{work}/day_counts", batch_id)
 
     run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
-    stored = read_batches(spark, f"{work}/days")
-    days = (stored.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_rows")) if stored is not None
-            else spark.createDataFrame([], f"{DAY} date, n_rows long"))
-    rejected = read_batches(spark, f"{work}/rejects")
-    if rejected is None:
-        return days
-    rejects = rejected.agg(F.count(F.lit(1)).alias("n_rows")) \
-        .where(F.col("n_rows") > 0).select(F.lit(None).cast("date").alias(DAY), "n_rows")
-    return days.unionByName(rejects)
+    counts = read_batches(spark, f"{work}/day_counts")
+    if counts is None:
+        return spark.createDataFrame([], f"{DAY} date, n_rows long")
+    return counts.groupBy(DAY).agg(F.sum("n_rows").alias("n_rows"))
 
 
 def dedupe_events(spark: SparkSession, source: str, work: str, max_files: int | None = None,
