@@ -9,6 +9,7 @@ from lendcast.functions.parse import (
     key_id,
     month_start,
     plus_months,
+    time_text_range,
     valid_lengths,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "key_id",
     "month_start",
     "plus_months",
+    "time_text_range",
     "valid_lengths",
 ]
