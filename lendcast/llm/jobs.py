@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcast.llm import (
-    byte_pairs, divergence, language_model, mixing, near_duplicates, personal_data, sequence_files, sharding, toxicity,
+    byte_pairs, divergence, language_model, mixing, near_duplicates, personal_data, search, sequence_files, sharding,
+    toxicity,
 )
 from lendcast.session import new_work_dir, reuse
 
@@ -104,3 +105,10 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-identical texts of all documents."""
     return near_duplicates.classes(documents(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each hundredth document, searched by all of its words."""
+    docs = documents(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_k(docs, queries)
