@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 TIME_FORMAT = "YYYY-MM-DDTHH:MM:SS.mmm"
 # Hours, minutes and seconds are range-checked here: the timestamp builder
 # would otherwise read second 60 as the next minute.
-_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$"
-_DIGITS_PATTERN = r"^[0-9]+$"
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}\z"
+_DIGITS_PATTERN = r"^[0-9]+\z"
 
 # Declared column bounds of the checkout table (characters, not bytes).
 MAX_ID = 32
@@ -35,6 +35,11 @@ def digits_to_long(c: str | Column) -> Column:
     return F.when(trimmed.rlike(_DIGITS_PATTERN), trimmed.try_cast("bigint"))
 
 
+def is_digits(c: str | Column) -> Column:
+    """True when, after trimming spaces, the text is one or more ASCII digits, however many."""
+    return F.trim(_col(c)).rlike(_DIGITS_PATTERN)
+
+
 bibnum = digits_to_long
 
 

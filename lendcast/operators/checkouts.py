@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendcast.functions.parse import (
-    MAX_CALLNUM, MAX_CODE, MAX_ID, checkout_time, digits_to_long, valid_lengths,
+    MAX_CALLNUM, MAX_CODE, MAX_ID, checkout_time, digits_to_long, is_digits, valid_lengths,
 )
 from lendcast.sources.feed import ORDER_COLUMNS
 
@@ -140,7 +140,7 @@ def rule_breaks() -> Column:
     return (
         F.when(F.col("id").isNull(), "null_id")
         .when(checkout_time("checkoutdatetime").isNull(), "bad_time")
-        .when(digits_to_long("bibnumber").isNull(), "bad_bibnum")
+        .when(~F.coalesce(is_digits("bibnumber"), F.lit(False)), "bad_bibnum")
         .when(F.char_length("itemtype") > MAX_CODE, "type_too_long")
         .when(F.char_length("collection") > MAX_CODE, "collection_too_long")
         .when(F.char_length("callnumber") > MAX_CALLNUM, "callnum_too_long")

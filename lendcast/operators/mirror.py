@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lendcast.functions.parse import time_text_range
 from lendcast.operators.checkouts import EVENT_COLUMNS, RENAMES, table_rule, typed_records
 from lendcast.operators.coverage import missing_days
-from lendcast.sources.days import DAY, read_days, with_day, write_days
+from lendcast.session import reuse
+from lendcast.sources.days import DAY, read_days, with_day, write_day, write_days
 from lendcast.sources.feed import RAW_COLUMNS
 from lendcast.sources.tables import exists, materialize, publish_version, read_versioned
 
@@ -57,8 +58,8 @@ def backfill(spark: SparkSession, raw: DataFrame, index: DataFrame, spine: DataF
     # The taken days are a subset of the calendar: a few thousand dates at most.
     records = _days_of(raw, first, last).join(F.broadcast(taken), DAY, "left_semi")
     write_days(records.select(*RAW_COLUMNS, DAY), store)
-    stored = read_days(spark, store).join(F.broadcast(taken), DAY, "left_semi") \
-        .groupBy(DAY).agg(F.count(F.lit(1)).alias("_n"))
+    held = read_days(spark, store) if exists(spark, store) else taken.limit(0)  # no taken day had records
+    stored = held.join(F.broadcast(taken), DAY, "left_semi").groupBy(DAY).agg(F.count(F.lit(1)).alias("_n"))
     log = materialize(
         taken.join(stored, DAY, "left").select(DAY, F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_rows")),
         f"{work}/load_log", mode="errorifexists",
@@ -73,10 +74,8 @@ def refetch_day(spark: SparkSession, raw: DataFrame, index: DataFrame, day: str,
     d = F.lit(day).cast("date")
     the_day = dt.date.fromisoformat(day)
     records = _days_of(raw, the_day, the_day).where(F.col(DAY) == d)
-    write_days(records.select(*RAW_COLUMNS, DAY), store)
+    write_day(records.select(*RAW_COLUMNS), store, day)
     mark_mirrored(index, spark.range(1).select(d.alias(DAY)), index_root)
-    if not exists(spark, store):
-        return records.limit(0).select(*RAW_COLUMNS)
     return read_days(spark, store, day, day).select(*RAW_COLUMNS)
 
 
@@ -85,8 +84,9 @@ def load_since(typed_days: DataFrame, index: DataFrame, since: str, table: str,
 
     ``typed_days`` holds typed raw records with ``event_date`` and table
     order. For each id the last record wins; earlier copies and records that
-    break the table's rules go to the quarantine with their rule. Ids the
-    table already holds are not loaded again, so reruns are harmless.
+    break the table's rules go to the quarantine with their rule. A record the table
+    holds from an earlier run is replaced by the id's last one, so loading in
+    steps gives the same table as loading once.
     Returns the rows loaded into the table by this and earlier runs.
     """
     days = index.where(F.col("mirrored") & (F.col(DAY) >= F.lit(since).cast("date"))).select(DAY)
@@ -94,12 +94,12 @@ def load_since(typed_days: DataFrame, index: DataFrame, since: str, table: str,
     shaped = taken.select(*[F.col(src).alias(dst) for src, dst in RENAMES.items()], "_src", "_file", "_row")
     w = Window.partitionBy("event_id").orderBy(F.col("_src").desc(), F.col("_file").desc(), F.col("_row").desc())
     keyed = shaped.where(F.col("event_id").isNotNull()).withColumn("_rank", F.row_number().over(w))
-    judged = keyed.withColumn(
+    judged = reuse(keyed.withColumn(
         "reason", F.when(F.col("_rank") > 1, F.lit("superseded")).otherwise(table_rule())
     ).unionByName(
         shaped.where(F.col("event_id").isNull()).withColumn("_rank", F.lit(None).cast("int"))
         .withColumn("reason", F.lit("null_id"))
-    )
+    ))
     spark = typed_days.sparkSession
     accepted = judged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
     # Rejected records keep their table position, so a rerun skips those already quarantined.
@@ -108,7 +108,7 @@ def load_since(typed_days: DataFrame, index: DataFrame, since: str, table: str,
         rejected = rejected.join(spark.read.parquet(quarantine).select("_src", "_file", "_row"),
                                  ["_src", "_file", "_row"], "left_anti")
     rejected.write.mode("append").parquet(quarantine)
-    if exists(spark, table):
-        accepted = accepted.join(spark.read.parquet(table).select("event_id"), "event_id", "left_anti")
-    accepted.write.mode("append").parquet(table)
-    return spark.read.parquet(table)
+    held = read_versioned(spark, table)
+    if held is not None:
+        accepted = accepted.unionByName(held.join(judged.select("event_id"), "event_id", "left_anti").select(*EVENT_COLUMNS))
+    return publish_version(accepted, table)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendcast.functions.parse import code, month_start
 from lendcast.functions.text import call_class, headings, normal_title
+from lendcast.operators.catalog import finished_by, window_counts
 from lendcast.session import reuse
 
 
@@ -76,16 +77,16 @@ def month_offset(first: str, ts: str) -> F.Column:
 def demand_curve(checkouts: DataFrame, released_from: str, horizon: int = 24) -> DataFrame:
     """Checkouts by months since each title's first checkout, per normalised item type.
 
-    The title table (first time and type per title) is joined back to the
-    checkouts on the title number; the result is re-aggregated on other keys,
-    so adaptive execution may split an oversized title partition.
+    The title table (first time and type per title) is stored before it is joined
+    back to the checkouts. Both sides are then shuffled for the join alone, so
+    adaptive execution can split the partition of an oversized title.
     """
     checkouts = reuse(checkouts.select("item_bibnum", "event_id", "event_datetime", "item_type"))
     firsts = checkouts.groupBy("item_bibnum").agg(
         F.min(F.struct("event_datetime", "event_id", code("item_type").alias("t"))).alias("_f"))
-    firsts = firsts.select(
+    firsts = reuse(firsts.select(
         "item_bibnum", F.col("_f.event_datetime").alias("_first"), F.col("_f.t").alias("item_type"),
-    ).where(F.col("_first") >= F.lit(released_from).cast("timestamp_ntz"))
+    ).where(F.col("_first") >= F.lit(released_from).cast("timestamp_ntz")))
     titles = firsts.groupBy("item_type").agg(F.count(F.lit(1)).alias("n_titles"))
     curve = (
         checkouts.select("item_bibnum", "event_datetime")
@@ -198,3 +199,44 @@ def shared_titles(events: DataFrame) -> DataFrame:
     return normal.groupBy("normalized_title").agg(
         F.count(F.lit(1)).alias("n_bibnums"), F.min("item_bibnum").alias("min_bibnum"),
     ).where(F.col("n_bibnums") >= 2)
+
+
+def subject_trend(checkouts: DataFrame, as_of: str, months: int = 6) -> DataFrame:
+    """Per subject heading and year of first checkout: titles, their mean label and its change on the year before.
+
+    The label counts distinct checkout times in the title's first ``months``
+    months; titles whose months were not over by ``as_of`` are left out. A title
+    has the headings of all its checkouts, each once.
+    """
+    rows = reuse(checkouts.select("item_bibnum", "event_datetime", "item_subjects"))
+    points = rows.select(F.col("item_bibnum").alias("_kid"), "event_datetime").distinct()
+    labels = finished_by(window_counts(reuse(points), months), as_of, months)
+    found = rows.select("item_bibnum", "item_subjects").distinct() \
+        .select(F.col("item_bibnum").alias("_kid"), F.explode(headings(F.col("item_subjects"))).alias("heading")).distinct()
+    per_year = found.join(labels, "_kid").groupBy("heading", F.year("first_checkout").alias("first_year")).agg(
+        F.count(F.lit(1)).alias("n_titles"), F.avg("_count").alias("mean_label"))
+    years = Window.partitionBy("heading").orderBy("first_year")  # one row per year of history
+    last = F.when(F.lag("first_year").over(years) == F.col("first_year") - 1, F.lag("mean_label").over(years))
+    return per_year.withColumn("change", F.col("mean_label") - last)
+
+
+def turnover(checkouts: DataFrame, last_month: str) -> DataFrame:
+    """Per collection and month: checkouts, copies lent so far, and checkouts per copy.
+
+    A copy counts from its first checkout in the collection on, also in months in
+    which it is idle. Months run without gaps from the collection's first to ``last_month``.
+    """
+    rows = checkouts.select(code("item_collection").alias("item_collection"), "itembarcode",
+                            F.trunc(F.to_date("event_datetime"), "month").alias("month_start"))
+    per_copy = reuse(rows.groupBy("item_collection", "itembarcode", "month_start").agg(F.count(F.lit(1)).alias("_n")))
+    lent = per_copy.groupBy("item_collection", "month_start").agg(F.sum("_n").alias("_n"), F.lit(0).cast("long").alias("_new"))
+    new = per_copy.where("itembarcode IS NOT NULL").groupBy("item_collection", "itembarcode").agg(F.min("month_start").alias("month_start")) \
+        .groupBy("item_collection", "month_start").agg(F.lit(0).cast("long").alias("_n"), F.count(F.lit(1)).alias("_new"))
+    months = lent.groupBy("item_collection").agg(F.min("month_start").alias("_first")).select(
+        "item_collection", F.explode(F.sequence("_first", F.lit(last_month).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("month_start"),
+        F.lit(0).cast("long").alias("_n"), F.lit(0).cast("long").alias("_new"))
+    monthly = lent.unionByName(new).unionByName(months).groupBy("item_collection", "month_start").agg(
+        F.sum("_n").alias("n_checkouts"), F.sum("_new").alias("_new"))
+    so_far = Window.partitionBy("item_collection").orderBy("month_start")  # one row per month of history
+    return monthly.withColumn("n_copies", F.sum("_new").over(so_far)).drop("_new") \
+        .withColumn("checkouts_per_copy", F.try_divide("n_checkouts", "n_copies"))

@@ -157,7 +157,7 @@ WHERE first_checkout + INTERVAL 6 MONTH <= TIMESTAMP '2019-04-01 00:00:00'
 
 def cohort_label_summary(spark: SparkSession, data_dir: str, as_of: str = HISTORY_END) -> DataFrame:
     """Per month of first checkout: new titles and the mean, spread and maximum of their label."""
-    cat = finished_by(loaded_catalog(spark, data_dir), as_of)
+    cat = finished_by(catalog(events(spark, data_dir), dedup=True), as_of)
     return (
         cat.groupBy(F.trunc(F.to_date("first_checkout"), "month").alias("month_start"))
         .agg(
@@ -169,7 +169,8 @@ def cohort_label_summary(spark: SparkSession, data_dir: str, as_of: str = HISTOR
     )
 
 
-COHORT_LABEL_SUMMARY_SQL = R.LOADED_CATALOG + """
+COHORT_LABEL_SUMMARY_SQL = "WITH " + R.events_cte() + ",\n" + \
+    R.latest_cte("ev", "lat", "event_datetime IS NOT NULL") + ",\n" + R.catalog_cte("lat") + """
 SELECT CAST(date_trunc('month', first_checkout) AS DATE) AS month_start, count(*) AS n_titles,
        avg(first_6mo_checkouts) AS mean_label, stddev_pop(first_6mo_checkouts) AS stddev_label,
        max(first_6mo_checkouts) AS max_label

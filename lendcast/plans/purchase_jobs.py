@@ -16,29 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcast.functions.parse import plus_months
-from lendcast.operators.catalog import catalog_by_title
+from lendcast.operators.catalog import catalog_by_title, finished_by
 from lendcast.operators.checkouts import checkouts
 from lendcast.plans import sql_definitions as R
-from lendcast.plans.common import events
+from lendcast.plans.common import HISTORY_END, events
 from lendcast.plans.model_jobs import predict_with, releases, train_demand_model
-from lendcast.session import new_work_dir
+from lendcast.session import new_work_dir, reuse
 
 MONTHS = 6
 
 
 def copy_turnover(checkout_rows: DataFrame, titles: DataFrame, months: int = MONTHS) -> DataFrame:
-    """Per title: checkouts and distinct copies in the days before ``first + months`` (day resolution).
+    """Per title: checkouts before ``first + months`` and the distinct copies lent.
 
-    Checkouts are first reduced to one row per (title, copy, day), so the join
-    with the title table carries at most copies x days rows for any title.
+    Checkouts without a barcode count as checkouts but name no copy. The title
+    table is stored first, so that both sides of the join are shuffled for it
+    alone and adaptive execution can split an oversized title.
     """
-    per_copy_day = checkout_rows.where(F.col("itembarcode").isNotNull()).groupBy(
-        "item_bibnum", "itembarcode", F.to_date("event_datetime").alias("_day")
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    window_end = titles.select("item_bibnum", F.to_date(plus_months("first_checkout", months)).alias("_end"))
-    early = per_copy_day.join(window_end, "item_bibnum").where(F.col("_day") < F.col("_end"))
-    return early.groupBy("item_bibnum").agg(
-        F.sum("_n").alias("n_checkouts"), F.count_distinct("itembarcode").alias("n_copies"))
+    window_end = reuse(titles.select("item_bibnum", plus_months("first_checkout", months).alias("_end")))
+    early = checkout_rows.select("item_bibnum", "itembarcode", "event_datetime").join(window_end, "item_bibnum") \
+        .where(F.col("event_datetime") < F.col("_end"))
+    per_copy = early.groupBy("item_bibnum", "itembarcode").agg(F.count(F.lit(1)).alias("_n"))
+    return per_copy.groupBy("item_bibnum").agg(
+        F.sum("_n").alias("n_checkouts"), F.count("itembarcode").alias("n_copies"))
 
 
 def copies_to_buy(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -49,10 +49,13 @@ def copies_to_buy(spark: SparkSession, data_dir: str, model_dir: str | None = No
     demand = predict_with(PipelineModel.load(path), releases(spark, data_dir)) \
         .join(releases(spark, data_dir).select("item_bibnum", "item_type", "item_collection"), "item_bibnum")
     ev = events(spark, data_dir, keep=("itembarcode",))
-    titles = catalog_by_title(ev)
-    turnover = copy_turnover(checkouts(ev, require_bibnum=True), titles).join(
-        titles.select("item_bibnum", "item_type", "item_collection"), "item_bibnum")
-    rate = (F.col("n_checkouts") / F.col("n_copies")).alias("_rate")
+    # A title whose six months are not over would understate what a copy serves.
+    titles = finished_by(catalog_by_title(ev), HISTORY_END).select(
+        "item_bibnum", "item_type", "item_collection", "first_checkout")
+    titles = reuse(titles)
+    turnover = reuse(copy_turnover(checkouts(ev, require_bibnum=True), titles).join(
+        titles.drop("first_checkout"), "item_bibnum"))
+    rate = F.try_divide("n_checkouts", "n_copies")
     per_category = turnover.groupBy("item_type", "item_collection").agg(
         F.percentile_approx(rate, 0.5, accuracy).alias("checkouts_per_copy"))
     overall = turnover.agg(F.percentile_approx(rate, 0.5, accuracy)).scalar()
@@ -65,7 +68,7 @@ def copies_to_buy(spark: SparkSession, data_dir: str, model_dir: str | None = No
 
 
 def title_copy_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per title: checkouts and distinct copies in its first six months (by day)."""
+    """Per title: checkouts and distinct copies in its first six months."""
     ev = events(spark, data_dir, keep=("itembarcode",))
     return copy_turnover(checkouts(ev, require_bibnum=True), catalog_by_title(ev))
 
@@ -76,7 +79,6 @@ f AS (SELECT item_bibnum, min(event_datetime) AS first_checkout FROM ev
       WHERE event_datetime IS NOT NULL AND item_bibnum IS NOT NULL GROUP BY 1)
 SELECT co.item_bibnum, count(*) AS n_checkouts, count(DISTINCT co.itembarcode) AS n_copies
 FROM co JOIN f USING (item_bibnum)
-WHERE co.itembarcode IS NOT NULL
-  AND CAST(co.event_datetime AS DATE) < CAST(f.first_checkout + INTERVAL 6 MONTH AS DATE)
+WHERE co.event_datetime < f.first_checkout + INTERVAL 6 MONTH
 GROUP BY 1
 """

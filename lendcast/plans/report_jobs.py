@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendcast.operators import reports
 from lendcast.operators.checkouts import checkouts
@@ -176,3 +177,43 @@ n AS (SELECT DISTINCT trim(regexp_replace(lower(nfc_normalize(item_title)), '\\s
       FROM ev WHERE item_title IS NOT NULL AND item_bibnum IS NOT NULL)
 SELECT t AS normalized_title, count(*) AS n_bibnums, min(item_bibnum) AS min_bibnum FROM n GROUP BY t HAVING count(*) >= 2
 """
+
+
+def subject_demand_trend(spark: SparkSession, data_dir: str, as_of: str = HISTORY_END) -> DataFrame:
+    """Six-month checkouts of new titles by subject heading and year, to see which subjects are rising."""
+    rows = checkouts(events(spark, data_dir)).where("item_bibnum IS NOT NULL")
+    return reports.subject_trend(rows, as_of)
+
+
+SUBJECT_DEMAND_TREND_SQL = "WITH " + R.events_cte() + ",\n" + R.latest_cte("ev", "lat", "event_datetime IS NOT NULL") + """,
+c AS (SELECT * FROM lat WHERE item_bibnum IS NOT NULL),
+f AS (SELECT item_bibnum, min(event_datetime) AS first_checkout FROM c GROUP BY 1),
+l AS (SELECT item_bibnum, first_checkout, count(DISTINCT event_datetime) AS label FROM c JOIN f USING (item_bibnum)
+      WHERE event_datetime < first_checkout + INTERVAL 6 MONTH
+        AND first_checkout + INTERVAL 6 MONTH <= TIMESTAMP '2019-04-01' GROUP BY ALL),
+h AS (SELECT DISTINCT item_bibnum, trim(unnest(string_split(item_subjects, ', '))) AS heading FROM c),
+y AS (SELECT heading, CAST(year(first_checkout) AS INT) AS first_year, count(*) AS n_titles, avg(label) AS mean_label
+      FROM h JOIN l USING (item_bibnum) WHERE heading <> '' GROUP BY ALL)
+SELECT y.heading, y.first_year, y.n_titles, y.mean_label, y.mean_label - b.mean_label AS change
+FROM y LEFT JOIN y b ON b.heading = y.heading AND b.first_year = y.first_year - 1
+"""
+
+
+def collection_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkouts per copy and month of each collection, idle copies included, to guide shelf space."""
+    day = F.to_date("event_datetime")
+    rows = checkouts(events(spark, data_dir, keep=("itembarcode",))).where(
+        (day >= F.lit(HISTORY_START).cast("date")) & (day < F.lit(HISTORY_END).cast("date")))
+    return reports.turnover(rows, "2019-03-01")
+
+
+COLLECTION_TURNOVER_SQL = "WITH " + R.events_cte() + ",\n" + R.latest_cte("ev", "lat", "event_datetime IS NOT NULL") + """,
+c AS (SELECT lower(trim(item_collection)) AS item_collection, itembarcode, CAST(date_trunc('month', event_datetime) AS DATE) AS m
+      FROM lat WHERE event_datetime >= TIMESTAMP '2005-04-13' AND event_datetime < TIMESTAMP '2019-04-01'),
+s AS (SELECT item_collection, CAST(unnest(generate_series(min(m), DATE '2019-03-01', INTERVAL 1 MONTH)) AS DATE) AS month_start
+      FROM c GROUP BY 1),
+n AS (SELECT s.item_collection, month_start, count(*) FILTER (WHERE m = month_start) AS n_checkouts,
+             count(DISTINCT itembarcode) AS n_copies
+      FROM s JOIN c ON c.item_collection IS NOT DISTINCT FROM s.item_collection AND m <= month_start GROUP BY ALL)
+SELECT *, n_checkouts / nullif(n_copies, 0) AS checkouts_per_copy FROM n
+"""

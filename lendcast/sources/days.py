@@ -25,17 +25,17 @@ def write_days(df: DataFrame, path: str, by: str = "day", max_records_per_file:
                replace_present_only: bool = True) -> None:
     """Write rows into one folder per day (``by='day'``) or per month, replacing only those present.
 
-    Rows are clustered by folder before the write so each folder is written
-    by one task as few files. Month folders hold their rows sorted by day, so
+    Rows are clustered by folder before the write, so a folder gets few files;
+    a folder too large for one task is split over several. Month folders hold their rows sorted by day, so
     Parquet statistics still let a day filter skip row groups; they suit
     histories with few records per day. ``replace_present_only=False`` is
     for a new store: it skips the staging that per-folder replacement needs.
     """
     if by == "day":
-        parts, data = [DAY], df.repartition(DAY)
+        parts, data = [DAY], df.hint("rebalance", F.col(DAY))
     else:
         data = df.withColumn(MONTH, F.trunc(DAY, "month"))
-        parts, data = [MONTH], data.repartition(MONTH).sortWithinPartitions(MONTH, DAY)
+        parts, data = [MONTH], data.hint("rebalance", F.col(MONTH)).sortWithinPartitions(MONTH, DAY)
     (
         data.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if replace_present_only else "static")
@@ -45,6 +45,11 @@ def write_days(df: DataFrame, path: str, by: str = "day", max_records_per_file:
     )
 
 
+def write_day(df: DataFrame, path: str, day: str) -> None:
+    """Replace the folder of one day; without rows the day stays stored as empty."""
+    df.drop(DAY).write.mode("overwrite").parquet(f"{path}/{DAY}={day}")
+
+
 def read_days(spark: SparkSession, path: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Read stored days in ``[start, end]`` (both included); other folders are pruned unread."""
     df = spark.read.parquet(path)

@@ -16,6 +16,7 @@ def tsv_options(null_token: str = "None") -> dict[str, str]:
     """Options used on both sides of the round trip."""
     return {
         "sep": "\t",
+        "lineSep": "\n",
         "header": "false",
         "nullValue": null_token,
         "quote": '"',

@@ -21,14 +21,12 @@ boundaries are.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lendcast.functions.parse import checkout_time, plus_months, valid_lengths
 from lendcast.ml import passive_aggressive as pa
@@ -37,7 +35,7 @@ from lendcast.operators.checkouts import latest_per_id, readable, rule_breaks, s
 from lendcast.sources.days import DAY
 from lendcast.sources.feed import RAW_COLUMNS, RAW_SCHEMA, with_table_order
 from lendcast.session import reuse
-from lendcast.sources.tables import exists
+from lendcast.sources.tables import current_version, exists, publish_version
 
 BATCH = "batch_id"
 
@@ -75,10 +73,10 @@ def run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``path/batch_id=N``, replacing whatever a replay wrote there.
 
-    Rows are clustered by the partition columns first, so each folder is
-    written by one task as one file.
+    Rows are clustered by the partition columns first, so a folder gets one
+    file, or a few when it is too large for one task.
     """
-    writer = (df.repartition(*partition_by) if partition_by else df).write.mode("overwrite")
+    writer = (df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{BATCH}={batch_id}")
@@ -96,19 +94,10 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.root}/_current"
-
     def current(self) -> tuple[str | None, int]:
         """(folder of the current version, batch id that produced it); (None, -1) when empty."""
-        try:
-            rows = self.spark.read.text(self._pointer()).take(1)
-        except AnalysisException:
-            return None, -1
-        if not rows:
-            return None, -1
-        version = rows[0][0]
-        return version, int(version.rsplit("/v-", 1)[1].split("-", 1)[0])
+        version = current_version(self.spark, self.root)
+        return (version, int(version.rsplit("/v-", 1)[1].split("-", 1)[0])) if version else (None, -1)
 
     def read(self) -> DataFrame | None:
         version, _ = self.current()
@@ -120,11 +109,7 @@ class VersionedTable:
 
     def publish(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Write ``df`` as the version of ``batch_id`` and switch readers to it."""
-        version = f"{self.root}/v-{batch_id:012d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(version)
-        self.spark.createDataFrame([(version,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._pointer())
-        return self.spark.read.parquet(version)
+        return publish_version(df, self.root, name=f"{batch_id:012d}-")
 
 
 class ChangeLog:

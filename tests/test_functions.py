@@ -36,7 +36,7 @@ def test_tokens_headings_classes(spark):
 
 def test_tfidf_example(spark):
     docs = spark.createDataFrame([(1, "tide atlas"), (2, "tide tide"), (3, "moon")], "d long, t string")
-    got = {(r["d"], r["token"]): r["tfidf"] for r in tfidf(term_counts(docs, ["d"], ["t"]), "d").collect()}
+    got = {(r["d"], r["token"]): r["tfidf"] for r in tfidf(term_counts(docs, ["d"], ["t"]), "d", 3).collect()}
     assert math.isclose(got[(1, "tide")], 0.287682, abs_tol=1e-6)
     assert math.isclose(got[(2, "tide")], 0.575364, abs_tol=1e-6)
     assert math.isclose(got[(1, "atlas")], 0.693147, abs_tol=1e-6)
