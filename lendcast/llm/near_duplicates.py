@@ -6,9 +6,11 @@ sampling (Ioffe, 2010) draws samples that two texts share as often as their weig
 Jaccard similarity says. Texts that share a band of samples are compared exactly;
 those at least 0.8 alike are linked, and linked texts form a class.
 
-Exact copies are one text from the start. In a large bucket every text is compared
-with the most central text and one drawn by hash, instead of with all: copies of one
-original are near it, whatever their distance to each other.
+Exact copies are one text from the start. In a large bucket every text is first
+compared with the most central text and one drawn by hash: copies of one original are
+near it, whatever their distance to each other. That leaves most large buckets with
+one class, where further links would change nothing. In the others, texts of different
+classes are compared too, unless their samples show that they cannot be alike.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendcast.llm.word_hashes import mixed, shingles
@@ -27,6 +29,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 10, 3  # texts 0.8 alike share a band 99.9 % of the time
 ALL_PAIRS_UP_TO = 12  # texts in a bucket
+MAX_DIFFERING = 12  # of the 30 samples; more differ between texts 0.8 alike in fewer than one of 1,000 cases
 
 # Shingles are counted in so many cells. One found in over COMMON of all documents weighs less than 1.
 CELLS = 1 << 19
@@ -80,10 +83,10 @@ def weighted_shingles(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, times * weights[(found % np.uint64(CELLS)).astype(np.int64)]
 
 
-def bands(found: np.ndarray, weights: np.ndarray) -> list[int]:
-    """One number per band; texts share it when all samples of the band agree."""
+def samples(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Draws from the weighted shingles, none if there are none; two texts agree on one as often as they are alike."""
     if not len(found):
-        return []
+        return np.zeros(0, np.uint64)
     best, sample = np.full(len(_seeds), np.inf, np.float32), np.zeros(len(_seeds), np.uint64)
     every = np.arange(len(_seeds))
     for at in range(0, len(found), 8192):
@@ -97,12 +100,36 @@ def bands(found: np.ndarray, weights: np.ndarray) -> list[int]:
         better = height[every, least] < best
         best = np.where(better, height[every, least], best)
         sample = np.where(better, mixed(part[least] + steps[every, least].astype(np.int64).astype(np.uint64)), sample)
+    return sample
+
+
+def bands(drawn: np.ndarray) -> list[int]:
+    """One number per band; texts share it when all samples of the band agree."""
+    if not len(drawn):
+        return []
     joined = np.arange(BANDS, dtype=np.uint64)
-    for row in sample.reshape(BANDS, ROWS).T:
+    for row in drawn.reshape(BANDS, ROWS).T:
         joined = mixed(joined * np.uint64(31) + row)
     return joined.astype(np.int64).tolist()
 
 
+def sketch(drawn: np.ndarray) -> list[int]:
+    """Four bits of each sample, packed into two numbers."""
+    if not len(drawn):
+        return []
+    bits = (drawn & np.uint64(15)).reshape(2, -1)
+    return np.bitwise_or.reduce(bits << (4 * np.arange(bits.shape[1], dtype=np.uint64)), axis=1).astype(np.int64).tolist()
+
+
+def differing(a: Column, b: Column) -> Column:
+    """How many samples differ between two sketches."""
+    def half(k: int) -> Column:
+        x = a[k].bitwiseXOR(b[k])
+        x = x.bitwiseOR(F.shiftright(x, 1))
+        return F.bit_count(x.bitwiseOR(F.shiftright(x, 2)).bitwiseAND(F.lit(0x111111111111111)))
+    return half(0) + half(1)
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity: shared weight over total weight."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -114,19 +141,24 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 def _banded(docs: DataFrame, sent) -> DataFrame:
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [bands(*weighted_shingles(x or "", sent.value)) for x in batch.column("text").to_pylist()]
+            drawn = [samples(*weighted_shingles(x or "", sent.value)) for x in batch.column("text").to_pylist()]
+            numbers = [pa.array(map(of_text, drawn), pa.list_(pa.int64())) for of_text in (bands, sketch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("copy"), pa.array(found, pa.list_(pa.int64()))],
-                names=["doc_id", "copy", "bands"])
+                [batch.column("doc_id"), batch.column("copy"), *numbers], names=["doc_id", "copy", "bands", "sketch"])
 
     copy = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
-    return docs.select("doc_id", copy.alias("copy"), "text").mapInArrow(of, "doc_id long, copy binary, bands array<long>")
+    return docs.select("doc_id", copy.alias("copy"), "text").mapInArrow(
+        of, "doc_id long, copy binary, bands array<long>, sketch array<long>")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of texts that share a band."""
+def _buckets(texts: DataFrame) -> DataFrame:
+    """(bucket, id, n): the texts that share a band with others, and how many share it."""
     placed = texts.select("id", F.explode("bands").alias("bucket"))
-    shared = reuse(placed.join(placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket"))
+    return reuse(placed.join(placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket"))
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b: all of small buckets, and each text of a large one with its two heads."""
     central = shared.groupBy("id").agg(F.sum("n").alias("met"))
     ranked = shared.where(F.col("n") > ALL_PAIRS_UP_TO).join(central, "id")
     heads = ranked.groupBy("bucket").agg(
@@ -138,6 +170,22 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
 
 
+def _between_classes(shared: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of large buckets that may be alike but are in different classes so far.
+
+    Texts outside a bucket's largest class are compared with those of all other classes.
+    """
+    known = texts.select("id", "sketch").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    placed = shared.where(F.col("n") > ALL_PAIRS_UP_TO).select("bucket", "id").join(known, "id")
+    largest = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("classes"))
+    placed = reuse(placed.join(largest.where("classes > 1").drop("classes"), "bucket"))
+    others = placed.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "sketch")))
+    pairs = placed.where("root != largest").join(others, "bucket").where(
+        (F.col("root") != F.col("other_root")) & (differing(F.col("sketch"), F.col("other_sketch")) <= MAX_DIFFERING))
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
 def _links(docs: DataFrame, pairs: DataFrame, sent) -> DataFrame:
     """The pairs whose texts are similar enough."""
     spark = docs.sparkSession
@@ -194,9 +242,13 @@ def classes(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sent = docs.sparkSession.sparkContext.broadcast(rarity(docs))
     banded = reuse(_banded(docs, sent))
-    texts = banded.groupBy("copy").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"))
-    texts = reuse(texts)
-    links = _links(docs, _candidates(texts.where("id is not null")), sent)
-    of_text = texts.select("copy", "id").join(components(links), "id", "left") \
+    texts = reuse(banded.groupBy("copy").agg(
+        F.min("doc_id").alias("id"), *(F.min_by(c, "doc_id").alias(c) for c in ("bands", "sketch"))))
+    shared = _buckets(texts.where("id is not null"))
+    roots = components(_links(docs, _candidates(shared), sent))
+    more = reuse(_links(docs, _between_classes(shared, texts, roots), sent))
+    if not more.isEmpty():
+        roots = components(more.unionByName(roots.where("id != root").select(F.col("root").alias("a"), F.col("id").alias("b"))))
+    of_text = texts.select("copy", "id").join(roots, "id", "left") \
         .select("copy", F.coalesce("root", "id").alias("class_id"))
     return banded.select("doc_id", "copy").join(of_text, "copy").select("doc_id", "class_id")
