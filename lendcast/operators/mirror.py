@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendcast.functions.parse import time_text_range
+from lendcast.functions.parse import checkout_time, key_id, time_text_range
 from lendcast.operators.checkouts import EVENT_COLUMNS, RENAMES, table_rule, typed_records
 from lendcast.operators.coverage import missing_days
 from lendcast.session import reuse
@@ -79,6 +79,46 @@ def refetch_day(spark: SparkSession, raw: DataFrame, index: DataFrame, day: str,
     return read_days(spark, store, day, day).select(*RAW_COLUMNS)
 
 
+def _store_records(raw: DataFrame, store: str, rejects: str) -> None:
+    """Add records to their day folders; those without a readable time go to ``rejects``."""
+    raw.where(F.col(DAY).isNotNull()).hint("rebalance", F.col(DAY)).write.mode("append") \
+        .option("partitionOverwriteMode", "static").partitionBy(DAY).parquet(store)
+    raw.where(F.col(DAY).isNull()).drop(DAY).write.mode("append").parquet(rejects)
+
+
+def store_all(raw: DataFrame, store: str, rejects: str) -> None:
+    """Start a day store with all of ``raw``, repeated records included."""
+    _store_records(raw.select(*RAW_COLUMNS, F.to_date(checkout_time("checkoutdatetime")).alias(DAY)), store, rejects)
+
+
+def store_delivery(delivered: DataFrame, store: str, rejects: str) -> DataFrame:
+    """Add the delivered raw records that the day store does not hold yet, each to its own day.
+
+    A record is held when a stored one equals it in every field. Only the delivery's days
+    are read. Storing a delivery again adds nothing. Returns (event_date, n_delivered,
+    n_added, n_stored) per delivered day; records without a readable time share the null day.
+    """
+    spark = delivered.sparkSession
+    record = key_id(*RAW_COLUMNS).alias("_record")
+    rows = reuse(delivered.select(*RAW_COLUMNS, F.to_date(checkout_time("checkoutdatetime")).alias(DAY), record))
+    days = reuse(rows.groupBy(DAY).agg(F.count(F.lit(1)).alias("n_delivered")))
+
+    def stored() -> DataFrame:
+        dated = spark.read.schema(f"{', '.join(f'{c} string' for c in RAW_COLUMNS)}, {DAY} date").parquet(store)
+        # The days of a delivery are dates of the calendar: a few thousand at most.
+        dated = dated.join(F.broadcast(days.select(DAY)), DAY, "left_semi")
+        undated = spark.read.parquet(rejects).withColumn(DAY, F.lit(None).cast("date"))
+        return dated.unionByName(undated)
+
+    added = reuse(rows.dropDuplicates(["_record"]).join(stored().select(record), "_record", "left_anti"))
+    _store_records(added.drop("_record"), store, rejects)
+    count = lambda df, name: df.groupBy(F.col(DAY).alias("_day")).agg(F.count(F.lit(1)).alias(name))
+    out = days
+    for counts, name in ((count(added, "n_added"), "n_added"), (count(stored(), "n_stored"), "n_stored")):
+        out = out.join(counts, F.col(DAY).eqNullSafe(F.col("_day")), "left").drop("_day").fillna(0, [name])
+    return out
+
+
 def load_since(typed_days: DataFrame, index: DataFrame, since: str, table: str, quarantine: str) -> DataFrame:
     """Load mirrored days on or after ``since`` into the checkout table.
 

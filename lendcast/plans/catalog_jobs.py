@@ -16,7 +16,7 @@ from lendcast.plans import sql_definitions as R
 from lendcast.plans.common import COHORT_START, FIT_END, HISTORY_END, events
 from lendcast.session import new_work_dir
 from lendcast.sources.feed import RAW_COLUMNS, checkout_feed
-from lendcast.sources.tables import materialize
+from lendcast.sources.tables import exists, materialize
 
 CATALOG_COLUMNS = [*CATALOG_KEY, "first_checkout", LABEL]
 
@@ -30,6 +30,8 @@ def loaded_catalog(spark: SparkSession, data_dir: str, months: int | None = 6,
 def build_catalog_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Materialise the title catalog with its six-month label (created only if absent)."""
     path = out_dir or new_work_dir(spark, "catalog")
+    if exists(spark, path):
+        return spark.read.parquet(path)
     return materialize(loaded_catalog(spark, data_dir).select(*CATALOG_COLUMNS), path, mode="ignore")
 
 

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lendcast.functions.parse import plus_months
 from lendcast.ml import linear, passive_aggressive as pa
+from lendcast.ml.category_mean import CategoryMean, type_and_collection
 from lendcast.ml.encoding import CATEGORICALS, categories_of, dummies, dummy_names, one_hot_long, vocabulary
 from lendcast.ml.pipeline_model import fit_demand_model, model_weights
 from lendcast.ml.split import fold, held_out
-from lendcast.operators.catalog import CATALOG_KEY, catalog, cohort, with_label
+from lendcast.operators.catalog import CATALOG_KEY, catalog, cohort, finished_by, with_label
 from lendcast.operators.checkouts import readable
 from lendcast.plans import sql_definitions as R
-from lendcast.plans.common import COHORT_END, COHORT_START, FIT_END, events, table
+from lendcast.plans.catalog_jobs import build_catalog_table
+from lendcast.plans.common import COHORT_END, COHORT_START, FIT_END, HISTORY_END, events, table
+from lendcast.plans.update_jobs import refresh_feature_tables
 from lendcast.session import new_work_dir, reuse
-from lendcast.sources.tables import materialize
+from lendcast.sources.tables import materialize, publish_version, read_versioned
 
 ALPHAS = [0.0001, 0.001, 0.01, 0.1, 1.0]
 
@@ -289,3 +292,65 @@ def _via_dummies(rows: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
         picks = [F.when(F.col(f"`{name}`") == 1, F.lit(v)) for col, v, name in names if col == c]
         decoded.append((F.coalesce(*picks) if picks else F.lit(None).cast("string")).alias(c))
     return wide.select(*keep, *decoded)
+
+
+def fit_supplied_model(spark: SparkSession, data_dir: str, encoder: Estimator | Transformer | None = None,
+                       regressor: Estimator | None = None, catalog_dir: str | None = None,
+                       start: str = COHORT_START, end: str = FIT_END) -> DataFrame:
+    """Train the caller's encoder and regressor on the stored catalog and predict its held-out titles.
+
+    Both are MLlib stages; the regressor reads ``label`` and adds ``prediction``. By default
+    a title is predicted the mean of its type and collection. The catalog table in
+    ``catalog_dir`` is built from the feed if it does not exist.
+    """
+    stored = build_catalog_table(spark, data_dir, catalog_dir)
+    rows = with_label(cohort(stored, start, end)).withColumn("_test", held_out("item_bibnum"))
+    stages = [encoder or type_and_collection(), regressor or CategoryMean()]
+    model = Pipeline(stages=stages).fit(rows.where(~F.col("_test")))
+    return model.transform(rows.where("_test")).select(
+        *CATALOG_KEY, F.col("label").cast("bigint").alias("actual"), F.col("prediction").alias("predicted"))
+
+
+FIT_SUPPLIED_MODEL_SQL = R.LOADED_CATALOG + f""",
+c AS (SELECT *, coalesce(('0x' || substr(md5('42:' || item_bibnum), 1, 8))::BIGINT % 10 = 0, FALSE) AS held FROM cat
+      WHERE first_checkout > TIMESTAMP '2005-04-12' AND first_checkout < TIMESTAMP '2006-04-12')
+SELECT {R.KEY}, first_6mo_checkouts AS actual,
+       coalesce((SELECT avg(t.first_6mo_checkouts) FROM c t WHERE NOT t.held AND t.item_type IS NOT DISTINCT FROM c.item_type
+                 AND t.item_collection IS NOT DISTINCT FROM c.item_collection),
+                (SELECT avg(first_6mo_checkouts) FROM c WHERE NOT held)) AS predicted
+FROM c WHERE held
+"""
+
+
+def retrain_demand_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         current_cut: str = HISTORY_END, candidate_cut: str = "2019-05-01") -> DataFrame:
+    """Fold the later delivery into the catalog, retrain, and publish the new model if it predicts better.
+
+    ``out_dir`` holds the catalog and the models as versioned tables, so the model before
+    stays readable. The first run trains the current model on the catalog without the
+    delivery. Both models are compared on the titles held out from the new one. The
+    published model's predictions for upcoming titles go to ``predictions``.
+    """
+    work = out_dir or new_work_dir(spark, "retrained")
+
+    def fitted(stored: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
+        used = finished_by(with_label(stored), cut).where(F.col("first_checkout") > F.lit(COHORT_START).cast("timestamp_ntz"))
+        used = reuse(used.withColumn("_test", held_out("item_bibnum")))
+        train = used.where(~F.col("_test"))
+        return linear.fit_ridge(train).withColumn("n_train", F.lit(train.count())), used.where("_test")
+
+    current = read_versioned(spark, f"{work}/model")
+    if current is None:
+        before = read_versioned(spark, f"{work}/catalog")
+        if before is None:
+            before = publish_version(build_catalog_table(spark, data_dir), f"{work}/catalog")
+        current = publish_version(fitted(before, current_cut)[0], f"{work}/model")
+    candidate, test = fitted(refresh_feature_tables(spark, data_dir, work), candidate_cut)
+    keep = [*CATALOG_KEY, "label"]
+    r2 = [linear.r2(linear.score(test.select(*keep), w.drop("n_train"), keep=keep)).first()["r2"] for w in (current, candidate)]
+    better = None not in r2 and r2[1] > r2[0]
+    published = publish_version(candidate, f"{work}/model") if better else current
+    publish_version(linear.score(releases(spark, data_dir), published.drop("n_train"), keep=["item_bibnum"]), f"{work}/predictions")
+    return spark.createDataFrame(
+        [("current", current.first()["n_train"], r2[0], not better), ("candidate", candidate.first()["n_train"], r2[1], better)],
+        "model string, n_train long, r2 double, published boolean")

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcast.functions.parse import plus_months
-from lendcast.operators.catalog import catalog_by_title, finished_by
+from lendcast.operators.catalog import catalog_by_title, finished_by, window_counts
 from lendcast.operators.checkouts import checkouts
+from lendcast.operators.comparables import closest_titles, heading_sets
 from lendcast.plans import sql_definitions as R
-from lendcast.plans.common import HISTORY_END, events
+from lendcast.plans.common import HISTORY_END, events, table
 from lendcast.plans.model_jobs import predict_with, releases, train_demand_model
 from lendcast.session import new_work_dir, reuse
 
@@ -82,3 +83,39 @@ FROM co JOIN f USING (item_bibnum)
 WHERE co.event_datetime < f.first_checkout + INTERVAL 6 MONTH
 GROUP BY 1
 """
+
+
+def comparable_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five past titles closest in subject to each upcoming one, and their checkouts in their first six months."""
+    held = reuse(checkouts(events(spark, data_dir)).where("item_bibnum IS NOT NULL")
+                 .select("item_bibnum", "event_datetime", "item_subjects"))
+    times = reuse(held.select(F.col("item_bibnum").alias("_kid"), "event_datetime").distinct())
+    past = reuse(finished_by(window_counts(times, MONTHS), HISTORY_END).select(
+        F.col("_kid").alias("item_bibnum"), F.col("_count").cast("bigint").alias("first_6mo_checkouts")))
+    closest = closest_titles(
+        reuse(heading_sets(table(spark, data_dir, "new_releases"))),
+        reuse(heading_sets(held.join(past, "item_bibnum", "left_semi"))))
+    return closest.join(past.withColumnRenamed("item_bibnum", "similar_bibnum"), "similar_bibnum").select(
+        "item_bibnum", "similar_rank", "similar_bibnum", "similarity", "first_6mo_checkouts")
+
+
+def _headings_sql(source: str) -> str:
+    return f"""SELECT DISTINCT item_bibnum, trim(h) AS h FROM (
+  SELECT item_bibnum, unnest(string_split(item_subjects, ', ')) AS h FROM {source}) WHERE trim(h) != ''"""
+
+
+COMPARABLE_TITLES_SQL = "WITH " + R.events_cte() + ",\n" + R.latest_cte("ev", "lat", "event_datetime IS NOT NULL") + f""",
+co AS (SELECT * FROM lat WHERE item_bibnum IS NOT NULL),
+f AS (SELECT item_bibnum, min(event_datetime) + INTERVAL 6 MONTH AS until FROM co GROUP BY 1),
+past AS (SELECT item_bibnum, count(DISTINCT event_datetime) AS n FROM co JOIN f USING (item_bibnum)
+         WHERE event_datetime < until AND until <= TIMESTAMP '2019-04-01' GROUP BY 1),
+ph AS (SELECT * FROM ({_headings_sql("co")}) WHERE item_bibnum IN (SELECT item_bibnum FROM past)),
+rh AS ({_headings_sql("new_releases")}),
+s AS (SELECT rh.item_bibnum, ph.item_bibnum AS similar_bibnum, count(*) AS c FROM rh JOIN ph USING (h) GROUP BY ALL),
+r AS (SELECT s.*, c / (a.n + b.n - c) AS similarity FROM s
+      JOIN (SELECT item_bibnum, count(*) AS n FROM rh GROUP BY 1) a USING (item_bibnum)
+      JOIN (SELECT item_bibnum, count(*) AS n FROM ph GROUP BY 1) b ON b.item_bibnum = similar_bibnum)
+SELECT r.item_bibnum, row_number() OVER (PARTITION BY r.item_bibnum ORDER BY similarity DESC, similar_bibnum) AS similar_rank,
+       similar_bibnum, similarity, past.n AS first_6mo_checkouts
+FROM r JOIN past ON past.item_bibnum = similar_bibnum QUALIFY similar_rank <= 5
+"""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from lendcast.functions.parse import checkout_time, digits_to_long
 from lendcast.operators.checkouts import rule_breaks, typed_records
-from lendcast.operators.mirror import load_since, refetch_day
+from lendcast.operators.mirror import load_since, refetch_day, store_all, store_delivery
 from lendcast.plans import text_jobs, update_jobs
 from lendcast.sources.days import with_day
-from lendcast.sources.feed import RAW_SCHEMA, checkout_feed
+from lendcast.sources.feed import RAW_SCHEMA, checkout_feed, feed_updates
 from lendcast.sources.tables import publish_version, read_versioned
 from lendcast.sources.tsv import read_tsv, write_tsv
 
@@ -103,3 +103,16 @@ def test_a_stopped_write_leaves_the_old_version(spark, tmp_path):
     assert read_versioned(spark, root).count() == 3
     publish_version(spark.range(5).where(F.col("id") > 0), root)
     assert read_versioned(spark, root).count() == 4
+
+
+def test_a_delivery_is_added_once_and_to_its_own_days(spark, tmp_path):
+    held = [record(1, "2018-01-02T10:00:00.000")] * 2 + [record(2, "2018-01-03T10:00:00.000"), record(3, "soon")]
+    late = [held[0], record(1, "2018-01-02T10:00:00.000", bib="5"), record(4, "2017-05-05T10:00:00.000"), record(4, "2017-05-05T10:00:00.000"),
+            held[3], record(5, None)]
+    data = write(tmp_path, checkout_feed=held, feed_updates=late)
+    store, rejects = str(tmp_path / "days"), str(tmp_path / "rejects")
+    store_all(checkout_feed(spark, data), store, rejects)
+    days = lambda: {str(r.event_date): (r.n_delivered, r.n_added, r.n_stored)
+                    for r in store_delivery(feed_updates(spark, data), store, rejects).collect()}
+    assert days() == {"2018-01-02": (2, 1, 3), "2017-05-05": (2, 1, 1), "None": (2, 1, 2)}
+    assert days() == {"2018-01-02": (2, 0, 3), "2017-05-05": (2, 0, 1), "None": (2, 0, 2)}

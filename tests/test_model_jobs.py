@@ -200,3 +200,33 @@ def test_copies_to_buy_follows_its_rule(spark, data):
     for r in rows:
         assert r["checkouts_per_copy"] in rates
         assert r["suggested_copies"] == max(1, math.ceil(r["predicted_checkouts"] / r["checkouts_per_copy"]))
+
+
+def test_retraining_publishes_the_better_model(spark, data, tmp_path):
+    both = ("WITH " + R.events_cte() + ",\n" + R.events_cte("feed_updates", "up", 1) + ",\nb AS (FROM ev UNION ALL FROM up),\n"
+            + R.latest_cte("SOURCE", "lat", "event_datetime IS NOT NULL") + f",\nloaded AS (SELECT * FROM lat WHERE {R.VALID}),\n"
+            + R.catalog_cte("loaded") + f"\nSELECT {R.KEY}, first_checkout, first_6mo_checkouts FROM cat "
+            "WHERE first_checkout > TIMESTAMP '2005-04-12' AND first_checkout + INTERVAL 6 MONTH <= TIMESTAMP 'CUT'")
+    current, candidate = (duck_rows(data, both.replace("SOURCE", source).replace("CUT", cut))
+                          for source, cut in (("ev", "2019-04-01"), ("b", "2019-05-01")))
+    test = [r for r in candidate if held(r[0])]
+    want = []
+    for rows in (current, candidate):
+        train = [r for r in rows if not held(r[0])]
+        weights = ridge(train)
+        want.append((len(train), r2([r[6] for r in test], [predict(weights, r[1], r[2]) for r in test])))
+    got = model_jobs.retrain_demand_model(spark, data, str(tmp_path)).collect()
+    assert [(r.model, r.n_train, r.published) for r in got] == [
+        ("current", want[0][0], want[1][1] <= want[0][1]), ("candidate", want[1][0], want[1][1] > want[0][1])]
+    assert all(math.isclose(r.r2, w[1], abs_tol=1e-6) for r, w in zip(got, want))
+    again = model_jobs.retrain_demand_model(spark, data, str(tmp_path)).collect()
+    assert [r.published for r in again] == [True, False]  # nothing new was delivered
+
+
+def test_any_encoder_and_regressor_can_be_supplied(spark, data, tmp_path):
+    from pyspark.ml.feature import RFormula
+    from pyspark.ml.regression import DecisionTreeRegressor
+    encoder = RFormula(formula="label ~ item_type + item_collection", handleInvalid="keep", labelCol="_label")
+    run = lambda **given: model_jobs.fit_supplied_model(spark, data, catalog_dir=str(tmp_path / "catalog"), **given).collect()
+    default, tree = run(), run(encoder=encoder, regressor=DecisionTreeRegressor(labelCol="label"))
+    assert {r.item_bibnum for r in tree} == {r.item_bibnum for r in default} and all(r.predicted is not None for r in tree)
