@@ -8,7 +8,8 @@ those at least 0.8 alike are linked, and linked texts form a class.
 
 Exact copies are one text from the start. In a large bucket every text is compared
 with the most central text and one drawn by hash, instead of with all: copies of one
-original are near it, whatever their distance to each other.
+original are near it, whatever their distance to each other. Links between texts that are alike but not near
+either of the two are missed, so a class can come out in parts.
 """
 
 from __future__ import annotations
