@@ -13,6 +13,9 @@ applies them to the ``documents`` table of a data folder.
 * ``byte_pairs``      -- token ids by byte-pair ranks, and back to bytes
 * ``sequence_files``  -- fixed-length token sequences in Arrow files
 * ``search``          -- exact BM25 top-k with block-max pruning
+* ``ranked_search``   -- best documents for the items of a query table
+* ``repeats``         -- phrases that a text says over and over
+* ``word_pieces``     -- token ids for vocabularies that mark word ends
 
 ``documents`` has the columns doc_id, text, lang, source and n_chars. More
 columns may follow; operators name the ones they read and leave the rest.

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcast.llm import (
-    byte_pairs, divergence, language_model, mixing, near_duplicates, personal_data, search, sequence_files, sharding,
-    toxicity,
+    byte_pairs, divergence, language_model, mixing, near_duplicates, personal_data, ranked_search, repeats, search,
+    sequence_files, sharding, toxicity, word_pieces,
 )
 from lendcast.session import new_work_dir, reuse
 
@@ -112,3 +112,32 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search.top_k(docs, queries)
+
+
+def documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that best match each benchmark item, to find items that leaked into the corpus."""
+    return ranked_search.best_documents(documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
+
+
+def word_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents to ids of a vocabulary with word ends and decode them; digests of both."""
+    encoded = word_pieces.encode(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def phrase_report(docs: DataFrame) -> DataFrame:
+    """Per document the longest repeated phrase, and digests of all of them and of the text without repetitions.
+
+    Of equally long runs the first counts, then the one with the smaller period.
+    """
+    found = repeats.repeated_phrases(docs)
+    ranked = F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("finer")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", F.array_max(ranked))
+    length, period = F.col("longest.length"), -F.col("longest.finer")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
