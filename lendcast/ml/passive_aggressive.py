@@ -5,7 +5,8 @@ l = max(0, |y - p| - epsilon), the weights move by
 sign(y - p) * min(C, l / |x|^2) * x. Rows are split into a fixed number of
 shards by title number; each shard runs the rule over its rows from the
 current weights, and the pass ends with the row-count-weighted mean of the
-shard weights (parameter mixing). The shard count is a parameter, never the
+shard weights (parameter mixing). A shard is sorted by Spark and read in batches
+that carry the weights along, so it may be larger than a worker's memory. The shard count is a parameter, never the
 partition count, so results do not depend on how Spark splits the data.
 
 Features are the one-hot indicators of a fixed vocabulary plus a constant
@@ -15,8 +16,11 @@ closure.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,46 +48,41 @@ def encode(rows: DataFrame, vocab: dict[str, list[str]], cols: list[str] = CATEG
     return out
 
 
-def pa_pass(pdf: pd.DataFrame, w: np.ndarray, cols: list[str], c_param: float, epsilon: float) -> np.ndarray:
-    """One sequential PA-I pass over ``pdf`` (already ordered) starting from ``w``."""
-    w = w.copy()
-    bias = len(w) - 1
-    idx = [pdf[f"_i_{c}"].to_numpy() for c in cols]
-    ys = pdf["label"].to_numpy(dtype=float)
-    for r in range(len(pdf)):
-        active = [int(a[r]) for a in idx if a[r] >= 0] + [bias]
-        p = sum(w[a] for a in active)
-        diff = ys[r] - p
-        loss = abs(diff) - epsilon
-        if loss > 0:
-            tau = min(c_param, loss / len(active))
-            step = np.sign(diff) * tau
-            for a in active:
-                w[a] += step
-    return w
-
-
-def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(ORDER, na_position="first", kind="mergesort")
-
-
 def fit_pass(rows: DataFrame, weights: np.ndarray, cols: list[str], shards: int,
              c_param: float = 1.0, epsilon: float = 0.1) -> np.ndarray:
     """One parallel pass: every shard from ``weights``, then the row-weighted mean of shard weights."""
     w0 = np.asarray(weights, dtype=float)
-    keep = ORDER + ["label"] + [f"_i_{c}" for c in cols]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        w = pa_pass(_sorted(pdf), w0, cols, c_param, epsilon)
-        return pd.DataFrame({"feature_index": np.arange(len(w)), "weight": w, "n": len(pdf)})
-
-    sharded = rows.select(*keep).withColumn(
-        "_shard", F.coalesce(F.pmod(F.col("item_bibnum"), F.lit(shards)), F.lit(0)))
-    per_shard = sharded.groupBy("_shard").applyInPandas(run, "feature_index long, weight double, n long")
+    read = ["_shard", "label", *(f"_i_{c}" for c in cols)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, w, n = None, w0.tolist(), 0
+
+        def learned() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(range(len(w))), pa.array(w), pa.array([n] * len(w))], names=["feature_index", "weight", "n"])
+
+        for batch in batches:
+            for of, label, *active in zip(*(batch.column(c).to_pylist() for c in read)):
+                if of != shard:
+                    if n:
+                        yield learned()
+                    shard, w, n = of, w0.tolist(), 0
+                active = [i for i in active if i >= 0] + [len(w) - 1]
+                miss = label - sum(w[i] for i in active)
+                loss = abs(miss) - epsilon
+                if loss > 0:
+                    step = math.copysign(min(c_param, loss / len(active)), miss)
+                    for i in active:
+                        w[i] += step
+                n += 1
+        if n:
+            yield learned()
+
+    sharded = rows.withColumn("_shard", F.coalesce(F.pmod(F.col("item_bibnum"), F.lit(shards)), F.lit(0)))
+    ordered = sharded.repartition(shards, "_shard").sortWithinPartitions("_shard", *ORDER).select(*read)
+    per_shard = ordered.mapInArrow(run, "feature_index long, weight double, n long")
     mixed = per_shard.groupBy("feature_index").agg(
         (F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).collect()
-    if not mixed:
-        return w0
     out = w0.copy()
     for r in mixed:
         out[int(r["feature_index"])] = r["weight"]

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from lendcast.functions.parse import plus_months
 from lendcast.ml import linear, passive_aggressive as pa
@@ -21,7 +20,7 @@ from lendcast.plans.catalog_jobs import build_catalog_table
 from lendcast.plans.common import COHORT_END, COHORT_START, FIT_END, HISTORY_END, events, table
 from lendcast.plans.update_jobs import refresh_feature_tables
 from lendcast.session import new_work_dir, reuse
-from lendcast.sources.tables import materialize, publish_version, read_versioned
+from lendcast.sources.tables import exists, materialize, publish_version, read_versioned
 
 ALPHAS = [0.0001, 0.001, 0.01, 0.1, 1.0]
 
@@ -37,7 +36,7 @@ def catalog_rows(spark: SparkSession, data_dir: str, validated: bool = False, de
     return with_label(catalog(ev, dedup=dedup, rules=validated))
 
 
-def training_rows(spark: SparkSession, data_dir: str, start: str, end: str, validated: bool = False) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, start: str, end: str, validated: bool = True) -> DataFrame:
     """Catalog rows first checked out strictly between ``start`` and ``end``.
 
     The cohort is computed once: fits pass over it several times.
@@ -47,7 +46,7 @@ def training_rows(spark: SparkSession, data_dir: str, start: str, end: str, vali
 
 def category_vocabulary(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = FIT_END) -> DataFrame:
     """The type and collection vocabulary of the training titles, with counts and slots."""
-    return vocabulary(training_rows(spark, data_dir, start, end))
+    return vocabulary(training_rows(spark, data_dir, start, end, validated=False))
 
 
 _CAT = "WITH " + R.events_cte() + ",\n" + R.latest_cte("ev", "lat", "event_datetime IS NOT NULL") + ",\n" + \
@@ -81,7 +80,7 @@ WHERE item_collection IN (SELECT category FROM voc WHERE source_column = 'item_c
 
 def dummy_columns(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = FIT_END) -> DataFrame:
     """Training titles with one named 0/1 column per fitted type and collection."""
-    rows = training_rows(spark, data_dir, start, end)
+    rows = training_rows(spark, data_dir, start, end, validated=False)
     cats = categories_of(vocabulary(rows))
     return dummies(rows, cats, keep=[*CATALOG_KEY, "first_checkout", "label"])
 
@@ -112,43 +111,36 @@ def passive_aggressive_fit(spark: SparkSession, data_dir: str, start: str = COHO
     return pa.weights_frame(spark, vocab, pa.fit(rows, vocab, shards=shards, passes=passes))
 
 
-def _saved_weights(spark: SparkSession, path: str) -> tuple[np.ndarray, int]:
-    try:
-        state = spark.read.parquet(path).orderBy("feature_index").collect()
-    except AnalysisException:
-        return None, -1
-    return np.array([r["weight"] for r in state]), int(state[0]["batch_id"])
-
-
 def incremental_fit_batches(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = FIT_END,
                             out_dir: str | None = None) -> DataFrame:
     """Train PA-I batch by batch (one batch per month of first checkout), resuming from saved weights.
 
-    The saved state holds the weights with the id of the last applied batch;
-    a batch whose id is not above it is skipped, so replays learn nothing twice.
+    ``out_dir`` keeps the weights after each batch in a folder of their own, so a stop never
+    loses the ones before. Batches that were applied are skipped, and the result lists the
+    weights after every batch, also those of earlier runs.
     """
     work = out_dir or new_work_dir(spark, "incremental")
     rows = training_rows(spark, data_dir, start, end).withColumn(
         "_month", F.trunc(F.to_date("first_checkout"), "month"))
     rows = materialize(rows, f"{work}/rows")
     vocab = categories_of(vocabulary(rows))
-    names = pa.feature_names(vocab)
+    saved = f"{work}/weights"
+    if not exists(spark, f"{saved}/start"):
+        pa.weights_frame(spark, vocab, np.zeros(len(pa.feature_names(vocab)))).withColumn("batch_id", F.lit(-1).cast("long")) \
+            .write.parquet(f"{saved}/start")
+    read = lambda: spark.read.option("recursiveFileLookup", "true").parquet(saved)
+    last, w = read().agg(F.max("batch_id")).first()[0], None
     months = [r["_month"] for r in rows.select("_month").distinct().orderBy("_month").collect()]
-    history = []
     for batch_id, month in enumerate(months):
-        state_path = f"{work}/state"
-        w, last = _saved_weights(spark, state_path)
         if batch_id <= last:
             continue
-        w = np.zeros(len(names)) if w is None else w
-        batch = rows.where(F.col("_month") == F.lit(month))
-        w = pa.fit(batch, vocab, shards=1, passes=1, start=w)
-        state = spark.createDataFrame(
-            [(i, float(x), batch_id) for i, x in enumerate(w)], "feature_index int, weight double, batch_id long")
-        state.coalesce(1).write.mode("overwrite").parquet(state_path + "_next")
-        spark.read.parquet(state_path + "_next").write.mode("overwrite").parquet(state_path)
-        history.extend((batch_id, n, float(x)) for n, x in zip(names, w))
-    return spark.createDataFrame(history, "batch_id long, feature string, weight double")
+        if w is None:
+            before = dict(read().where(F.col("batch_id") == last).select("feature", "weight").collect())
+            w = np.array([before[name] for name in pa.feature_names(vocab)])
+        w = pa.fit(rows.where(F.col("_month") == F.lit(month)), vocab, shards=1, passes=1, start=w)
+        pa.weights_frame(spark, vocab, w).withColumn("batch_id", F.lit(batch_id).cast("long")) \
+            .write.mode("overwrite").parquet(f"{saved}/{batch_id}")
+    return read().where("batch_id >= 0").select("batch_id", "feature", "weight")
 
 
 def holdout_r2(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = FIT_END,
@@ -200,7 +192,7 @@ def train_demand_model(spark: SparkSession, data_dir: str, start: str = COHORT_S
                        out_dir: str | None = None) -> DataFrame:
     """Fit the demand model on a title cohort, save it as one pipeline, and return its weights."""
     path = out_dir or new_work_dir(spark, "demand_model")
-    rows = training_rows(spark, data_dir, start, end, validated=True)
+    rows = training_rows(spark, data_dir, start, end)
     fit_demand_model(rows).write().save(path)
     return spark.createDataFrame(model_weights(PipelineModel.load(path)), "feature string, weight double")
 
@@ -225,11 +217,11 @@ def predict_new_releases(spark: SparkSession, data_dir: str, model_dir: str | No
 def featurize_new_releases(spark: SparkSession, data_dir: str, start: str = COHORT_START,
                            end: str = COHORT_END) -> DataFrame:
     """Upcoming titles one-hot encoded by the training vocabulary; unseen values give no row."""
-    rows = cohort(catalog(readable(events(spark, data_dir))), start, end)
+    rows = training_rows(spark, data_dir, start, end)
     return one_hot_long(releases(spark, data_dir), vocabulary(rows), keep=["item_bibnum"])
 
 
-FEATURIZE_NEW_RELEASES_SQL = "WITH " + R.events_cte() + ",\n" + R.catalog_cte("ev") + """,
+FEATURIZE_NEW_RELEASES_SQL = R.LOADED_CATALOG + """,
 coh AS (SELECT * FROM cat WHERE first_checkout > TIMESTAMP '2005-04-12' AND first_checkout < TIMESTAMP '2005-06-02'),
 rel AS (SELECT DISTINCT * FROM new_releases)
 SELECT DISTINCT item_bibnum, 'item_type=' || item_type AS feature, 1.0 AS feature_value FROM rel
@@ -255,7 +247,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, cut: str = "2016-01-01
 def new_release_demand_ranking(spark: SparkSession, data_dir: str, start: str = COHORT_START,
                                end: str = "2018-10-01", top: int = 5) -> DataFrame:
     """Upcoming titles ranked by predicted demand within each collection."""
-    weights = linear.fit_ridge(training_rows(spark, data_dir, start, end))
+    weights = linear.fit_ridge(training_rows(spark, data_dir, start, end, validated=False))
     pred = linear.score(releases(spark, data_dir), weights, keep=["item_bibnum", *CATEGORICALS])
     w = Window.partitionBy("item_collection").orderBy(F.col("prediction").desc(), "item_bibnum")
     return (
@@ -266,7 +258,7 @@ def new_release_demand_ranking(spark: SparkSession, data_dir: str, start: str =
 
 def score_model_grid(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = COHORT_END) -> DataFrame:
     """Hold-out R^2 of {onehot, dummy} encoders x {ridge, passive_aggressive} regressors."""
-    rows = training_rows(spark, data_dir, start, end, validated=True).withColumn("_test", held_out("item_bibnum"))
+    rows = training_rows(spark, data_dir, start, end).withColumn("_test", held_out("item_bibnum"))
     rows = materialize(rows, new_work_dir(spark, "grid_rows"))
     train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
     vocab = categories_of(vocabulary(train))

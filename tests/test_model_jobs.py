@@ -10,7 +10,7 @@ from lendcast.plans import sql_definitions as R
 from tests.compare import duck_rows
 
 
-def cohort_sql(start, end, validated=False, before=None):
+def cohort_sql(start, end, validated=True, before=None):
     where = "event_datetime IS NOT NULL" + (f" AND event_datetime < TIMESTAMP '{before}'" if before else "")
     valid = R.VALID if validated else "TRUE"
     return ("WITH " + R.events_cte() + ",\n" + R.latest_cte("ev", "lat", where) +
@@ -19,7 +19,7 @@ def cohort_sql(start, end, validated=False, before=None):
             f"WHERE first_checkout > TIMESTAMP '{start}' AND first_checkout < TIMESTAMP '{end}'")
 
 
-def cohort(data_dir, start="2005-04-12", end="2006-04-12", validated=False):
+def cohort(data_dir, start="2005-04-12", end="2006-04-12", validated=True):
     return duck_rows(data_dir, cohort_sql(start, end, validated))
 
 
@@ -147,8 +147,56 @@ def test_passive_aggressive_in_shards(spark, data):
     assert all(math.isclose(got[k], want[k], abs_tol=1e-9) for k in want)
 
 
+@pytest.fixture
+def hand_made(spark, tmp_path):
+    """A made-up feed of a few titles: one type is too long, and a corrected record replaces another type."""
+    when = lambda day: f"2005-05-{day:02}T10:00:00.000"
+    rows = [(f"id{i}", "2005", str(100 + i % 7), "c", "adbk" if i % 2 else "jdvd", "fic", "x", f"t{i % 7}", "s", when(1 + i % 28))
+            for i in range(60)]
+    rows += [("long", "2005", "900", "c", "a type of 20 letters", "fic", "x", "t", "s", when(3)),
+             ("fixed", "2005", "901", "c", "oldtype", "fic", "x", "t", "s", when(4)),
+             ("fixed", "2005", "901", "c", "adbk", "fic", "x", "t", "s", when(4))]
+    columns = ["id", "checkoutyear", "bibnumber", "itembarcode", "itemtype", "collection", "callnumber", "itemtitle", "subjects",
+               "checkoutdatetime"]
+    spark.createDataFrame(rows, columns).coalesce(1).write.parquet(str(tmp_path / "checkout_feed.parquet"))
+    spark.createDataFrame([(1, t, "fic") for t in ("a type of 20 letters",)] + [(2, "oldtype", "fic"), (3, "adbk", "fic")],
+                          "item_bibnum long, item_type string, item_collection string") \
+        .write.parquet(str(tmp_path / "new_releases.parquet"))
+    return str(tmp_path)
+
+
+def test_rejected_and_replaced_records_leave_no_trace(spark, hand_made):
+    features = {f"item_type={t}" for t in ("adbk", "jdvd")} | {"item_collection=fic", "intercept"}
+    for fit in (model_jobs.ridge_fit, model_jobs.passive_aggressive_fit, model_jobs.incremental_fit_batches):
+        assert {r.feature for r in fit(spark, hand_made).collect()} == features
+    known = {(r.item_bibnum, r.feature) for r in model_jobs.featurize_new_releases(spark, hand_made).collect()}
+    assert known == {(1, "item_collection=fic"), (2, "item_collection=fic"), (3, "item_collection=fic"), (3, "item_type=adbk")}
+    counts = model_jobs.holdout_r2(spark, hand_made).first()
+    assert counts.n_train + counts.n_test == 15
+
+
+def test_batches_resume_from_saved_weights(spark, data, tmp_path):
+    run = lambda **given: sorted(map(tuple, model_jobs.incremental_fit_batches(spark, data, **given).collect()))
+    whole, rows, want = run(out_dir=str(tmp_path)), cohort(data), {}
+    names = sorted({name for _, name, _ in whole})
+    months = sorted({(r[5].year, r[5].month) for r in rows})
+    assert len(whole) == len(names) * len(months)
+    weights = dict.fromkeys(names, 0.0)
+    for batch, month in enumerate(months):
+        part = [r for r in rows if (r[5].year, r[5].month) == month]
+        for r in sorted(part, key=lambda r: tuple((v is not None, v) for v in (r[5], *r[:5]))):
+            active = [n for n in (f"item_type={r[1]}", f"item_collection={r[2]}", "intercept") if n in weights]
+            miss = r[6] - sum(weights[n] for n in active)
+            if abs(miss) > 0.1:
+                for n in active:
+                    weights[n] += math.copysign(min(1.0, (abs(miss) - 0.1) / len(active)), miss)
+        want |= {(batch, n): w for n, w in weights.items()}
+    assert all(math.isclose(w, want[batch, n], abs_tol=1e-9) for batch, n, w in whole)
+    assert run(out_dir=str(tmp_path)) == whole
+
+
 def test_ranking_and_backtest(spark, data):
-    w = ridge(cohort(data, end="2018-10-01"))
+    w = ridge(cohort(data, end="2018-10-01", validated=False))
     releases = duck_rows(data, "SELECT DISTINCT item_bibnum, item_type, item_collection FROM new_releases")
     by_coll = {}
     for b, t, c in releases:
@@ -158,7 +206,7 @@ def test_ranking_and_backtest(spark, data):
            for r in model_jobs.new_release_demand_ranking(spark, data).collect()}
     assert got == want
     bt = model_jobs.forecast_backtest(spark, data).collect()
-    train = duck_rows(data, cohort_sql("1900-01-01", "2100-01-01", before="2016-01-01 00:00:00").replace(
+    train = duck_rows(data, cohort_sql("1900-01-01", "2100-01-01", validated=False, before="2016-01-01 00:00:00").replace(
         "WHERE first_checkout >", "WHERE first_checkout + INTERVAL 6 MONTH <= TIMESTAMP '2016-01-01' AND first_checkout >"))
     wb = ridge(train)
     assert all(math.isclose(r["predicted"], predict(wb, r["item_type"], r["item_collection"]), abs_tol=1e-6) for r in bt)
