@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendcast.functions.parse import bibnum, code
+from lendcast.functions.text import headings
+from lendcast.ml.title_groups import grouped
 from lendcast.operators.catalog import (
     CATALOG_KEY, LABEL, catalog, catalog_by_title as title_catalog, cohort, distinct_checkouts,
     finished_by, with_label,
@@ -197,3 +200,17 @@ SELECT item_type, item_collection, count(*) AS n_titles, avg(first_6mo_checkouts
 FROM cat WHERE first_checkout > TIMESTAMP '2005-04-12' AND first_checkout < TIMESTAMP '2018-10-01'
 GROUP BY ALL
 """
+
+
+def subject_categories(spark: SparkSession, data_dir: str, categories: int = 20) -> DataFrame:
+    """Break the catalog down into categories of titles alike in media type and subject matter.
+
+    A title's traits are all its types and subject headings over all records. Titles without
+    any are left out. The numbers of the categories carry no meaning.
+    """
+    seen = checkout_feed(spark, data_dir).select(bibnum("bibnumber").alias("item_bibnum"), "itemtype", "subjects") \
+        .where("item_bibnum is not null").distinct()
+    types = F.array_compact(F.array(F.concat(F.lit("type "), code("itemtype"))))
+    subjects = F.transform(F.coalesce(headings(F.col("subjects")), F.array()), lambda h: F.concat(F.lit("subject "), h))
+    traits = seen.select("item_bibnum", F.explode(F.concat(types, subjects)).alias("trait")).distinct()
+    return grouped(traits.groupBy("item_bibnum").agg(F.collect_list("trait").alias("traits")), categories)
