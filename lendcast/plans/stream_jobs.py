@@ -62,6 +62,9 @@ def stream_online_training(spark: SparkSession, data_dir: str, out_dir: str | No
                               out_dir or new_work_dir(spark, "stream_training"))
 
 
+def stream_finished_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each title once, with its training label, when its first six months are over."""
+    return fs.finished_titles(spark, table_path(data_dir, "checkout_feed"), out_dir or new_work_dir(spark, "stream_finished"))
 
 
 # Plain-SQL statements of what each stream must end with: the batch result.
@@ -83,3 +86,11 @@ STREAM_VALIDATE_FEED_SQL = f"""SELECT coalesce(reason, 'ok') AS reason, count(*)
               WHEN length(collection) > 16 THEN 'collection_too_long'
               WHEN length(callnumber) > 64 THEN 'callnum_too_long' END AS reason
   FROM checkout_feed) GROUP BY 1"""
+
+STREAM_FINISHED_TITLES_SQL = _LATEST + """,
+t AS (SELECT item_bibnum, event_datetime, min(event_datetime) OVER (PARTITION BY item_bibnum) AS first_checkout
+      FROM co WHERE item_bibnum IS NOT NULL)
+SELECT item_bibnum, first_checkout, count(DISTINCT event_datetime) FILTER (WHERE event_datetime < first_checkout + INTERVAL 6 MONTH) AS label
+FROM t WHERE first_checkout + INTERVAL 6 MONTH + INTERVAL 180 DAY <= (SELECT max(event_datetime) FROM ev)
+GROUP BY item_bibnum, first_checkout
+"""

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from lendcast.functions.parse import checkout_time, plus_months, valid_lengths
 from lendcast.ml import passive_aggressive as pa
-from lendcast.operators.catalog import CATALOG_KEY, catalog
+from lendcast.operators.catalog import CATALOG_KEY, LABEL, catalog
+from lendcast.operators.checkout_store import CheckoutStore
 from lendcast.operators.checkouts import latest_per_id, readable, rule_breaks, shape_events
 from lendcast.sources.days import DAY
 from lendcast.sources.feed import RAW_COLUMNS, RAW_SCHEMA, with_table_order
@@ -382,3 +383,29 @@ def online_training(spark: SparkSession, source: str, vocab: dict[str, list[str]
 
     run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
     return state.read().select("feature", "weight")
+
+
+def finished_titles(spark: SparkSession, source: str, work: str, late_days: int = 180, max_files: int | None = None) -> DataFrame:
+    """Release each title once, with its label, when its first six months and ``late_days`` more are over.
+
+    Each micro-batch costs its own size: ``CheckoutStore`` counts only titles again whose first six months
+    it changes. Time is the latest readable checkout time so far. Records that come after their title
+    was released change nothing. The result is the table of released titles.
+    """
+    store = CheckoutStore(spark, f"{work}/store", ["item_bibnum"], F.col("item_bibnum").isNotNull(), keep_raw=False)
+    released = f"{work}/released"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        name = f"batch {batch_id}"
+        if all(load.source != name for load in store.loads()):  # a replayed batch may have been loaded before
+            store.load(batch, name)
+        over = plus_months("first_checkout", 6) + F.make_dt_interval(F.lit(late_days))
+        rows = store.catalog().where(over <= F.lit(store.last_load().latest).cast("timestamp_ntz"))
+        done = read_batches(spark, released)
+        if done is not None:
+            rows = rows.join(done.where(F.col(BATCH) < batch_id).select("item_bibnum"), "item_bibnum", "left_anti")
+        write_batch(rows.select("item_bibnum", "first_checkout", F.col(LABEL).alias("label")), released, batch_id)
+
+    run(feed_stream(spark, source, max_files), process, f"{work}/checkpoint")
+    done = read_batches(spark, released)
+    return spark.createDataFrame([], "item_bibnum long, first_checkout timestamp_ntz, label long") if done is None else done.drop(BATCH)
