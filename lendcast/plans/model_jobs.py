@@ -13,6 +13,7 @@ from lendcast.ml.category_mean import CategoryMean, type_and_collection
 from lendcast.ml.encoding import CATEGORICALS, categories_of, dummies, dummy_names, one_hot_long, vocabulary
 from lendcast.ml.pipeline_model import fit_demand_model, model_weights
 from lendcast.ml.split import fold, held_out
+from lendcast.ml.uncertainty import r2_intervals
 from lendcast.operators.catalog import CATALOG_KEY, catalog, cohort, finished_by, with_label
 from lendcast.operators.checkouts import readable
 from lendcast.plans import sql_definitions as R
@@ -155,6 +156,25 @@ def holdout_r2(spark: SparkSession, data_dir: str, start: str = COHORT_START, en
                          F.col("n").alias("n_test"), "r2")
 
 
+def model_r2_intervals(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = FIT_END) -> DataFrame:
+    """The held-out R² of four demand models with its 95 % interval, and how often each beats the linear one.
+
+    ``mean`` predicts the mean label, ``category`` that of the title's type and collection; ``ridge`` and
+    ``passive_aggressive`` are the fitted regressors. All learn from the same titles.
+    """
+    rows = training_rows(spark, data_dir, start, end).withColumn("_test", held_out("item_bibnum"))
+    train, test = rows.where(~F.col("_test")), rows.where("_test").select(*CATALOG_KEY, "label")
+    encode = type_and_collection()
+    category = CategoryMean().fit(encode.transform(train))
+    vocab = categories_of(vocabulary(train))
+    pred = category.transform(encode.transform(test)).withColumnRenamed("prediction", "category_mean").drop("category") \
+        .withColumn("mean", F.lit(category.overall).cast("double"))
+    pred = linear.score(pred, linear.fit_ridge(train), out="ridge")
+    pred = linear.score(pred, pa.weights_frame(spark, vocab, pa.fit(train, vocab)), out="passive_aggressive")
+    pred = reuse(pred.withColumnRenamed("category_mean", "category"))
+    return r2_intervals(pred, ["mean", "category", "ridge", "passive_aggressive"], CATALOG_KEY, "ridge")
+
+
 def ridge_alpha_search(spark: SparkSession, data_dir: str, start: str = COHORT_START, end: str = FIT_END,
                        alphas: list[float] = ALPHAS, k: int = 5) -> DataFrame:
     """Mean k-fold validation R^2 per ridge penalty; the best penalty is flagged.

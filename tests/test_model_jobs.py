@@ -4,7 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lendcast.ml.uncertainty import r2_intervals
 from lendcast.plans import estimate_jobs, model_jobs, stream_jobs
 from lendcast.plans import sql_definitions as R
 from tests.compare import duck_rows
@@ -175,6 +177,40 @@ def test_rejected_and_replaced_records_leave_no_trace(spark, hand_made):
     assert counts.n_train + counts.n_test == 15
 
 
+def test_r2_intervals(spark, data):
+    rows = cohort(data, end="2012-01-01")
+    train, test = [r for r in rows if not held(r[0])], [r for r in rows if held(r[0])]
+    means = lambda rows: sum(r[6] for r in rows) / len(rows)
+    linear, passive = ridge(train), pa_brute(train, 8)
+    y = np.array([r[6] for r in test], float)
+    models = {
+        "mean": [means(train)] * len(test),
+        "category": [means([t for t in train if t[1:3] == r[1:3]] or train) for r in test],
+        "ridge": [predict(linear, r[1], r[2]) for r in test],
+        "passive_aggressive": [predict(passive, r[1], r[2]) for r in test]}
+    got = {r.model: r for r in model_jobs.model_r2_intervals(spark, data, end="2012-01-01").collect()}
+    assert got.keys() == models.keys()
+    for model, p in models.items():
+        assert math.isclose(got[model].r2, r2(y, p), abs_tol=1e-6)
+
+
+def test_intervals_hold_the_stated_share_of_resamples(spark):
+    draw = np.random.default_rng(2)
+    y = np.round(draw.exponential(5, 40))
+    models = {"ridge": y + draw.normal(0, 3, 40), "other": y + draw.normal(0, 3.2, 40)}
+    rows = spark.createDataFrame([(i, float(a), float(b), float(c)) for i, (a, b, c) in enumerate(zip(y, *models.values()))],
+                                 "id long, label double, ridge double, other double")
+    got = {r.model: r for r in r2_intervals(rows, ["ridge", "other"], ["id"], "ridge").collect()}
+    picks = draw.integers(0, 40, (40_000, 40))
+    spread = ((y[picks] - y[picks].mean(axis=1, keepdims=True)) ** 2).sum(axis=1)
+    true = {m: 1 - ((y - p)[picks] ** 2).sum(axis=1) / spread for m, p in models.items()}
+    for model, values in true.items():
+        assert abs((values < got[model].r2_low).mean() - 0.025) < 0.015 and abs((values < got[model].r2_high).mean() - 0.975) < 0.015
+        assert abs((values > true["ridge"]).mean() - got[model].share_above_ridge) < 0.03
+    assert r2_intervals(rows.withColumn("label", F.lit(1.0)), ["ridge"], ["id"], "ridge").first().r2 is None
+    assert r2_intervals(rows.limit(0), ["ridge"], ["id"], "ridge").first().r2 is None
+
+
 def test_batches_resume_from_saved_weights(spark, data, tmp_path):
     run = lambda **given: sorted(map(tuple, model_jobs.incremental_fit_batches(spark, data, **given).collect()))
     whole, rows, want = run(out_dir=str(tmp_path)), cohort(data), {}
