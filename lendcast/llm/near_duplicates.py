@@ -6,10 +6,12 @@ sampling (Ioffe, 2010) draws samples that two texts share as often as their weig
 Jaccard similarity says. Texts that share a band of samples are compared exactly;
 those at least 0.8 alike are linked, and linked texts form a class.
 
-Exact copies are one text from the start. In a large bucket every text is compared
-with the most central text and one drawn by hash, instead of with all: copies of one
-original are near it, whatever their distance to each other. Links between texts that are alike but not near
-either of the two are missed, so a class can come out in parts.
+Exact copies are one text from the start. In a large bucket every text is first compared
+with the most central text and one drawn by hash: copies of one original are near it,
+whatever their distance to each other. If the bucket still holds several classes, its texts
+are joined on their rarest shingles. Two texts that are alike enough must share one of these
+(prefix filtering, Xiao et al., 2008), so no link is lost, and a text that only shares common
+shingles with the others meets none of them.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ CELLS = 1 << 19
 COMMON = 0.01
 LEAST_WEIGHT = 0.05
 
+ROUNDING = 1e-4  # share of a text's weight by which sums of shingle weights may be off
+
 _seeds = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))[:, None]
 
 
@@ -47,32 +51,44 @@ _gamma = _gamma_table(14)
 _log_gamma = np.log(_gamma)
 
 
-def rarity(docs: DataFrame) -> np.ndarray:
-    """Weight of each cell of shingles, from 1 (rare) down to LEAST_WEIGHT (in every document).
+def cells(docs: DataFrame) -> np.ndarray:
+    """Two rows of numbers per cell of shingles: its weight, and the logarithm of how many texts hold it.
 
-    A cell records the documents that hold its shingles as one bit each, drawn from
-    the document's smallest shingle (Flajolet and Martin, 1985). Copies mostly share
-    that shingle and so count once: a passage is common when many different texts
-    hold it, not when one text was copied often.
+    The weight goes from 1 (rare) down to LEAST_WEIGHT (in every document). A cell records
+    the documents that hold its shingles as one bit each, drawn from the document's smallest
+    shingle (Flajolet and Martin, 1985). Copies mostly share that shingle and so count once: a
+    passage is common when many different texts hold it, not when one text was copied often.
     """
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CELLS, np.int64)
+        seen, n = np.zeros(CELLS, np.int64), np.zeros(CELLS, np.int64)
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 found, _ = shingles(text or "", SHINGLE_WORDS)
                 if len(found):
                     draw = int(mixed(found[:1])[0]) | 1 << 61
-                    seen[(found % np.uint64(CELLS)).astype(np.int64)] |= draw & -draw
-        cells = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(seen[cells])], names=["cell", "seen"])
+                    places = (found % np.uint64(CELLS)).astype(np.int64)
+                    seen[places] |= draw & -draw
+                    n[places] += 1
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held]), pa.array(n[held])], names=["cell", "seen", "n"])
+
+    counted = docs.select("text").mapInArrow(of, "cell long, seen long, n long").groupBy("cell").agg(
+        F.bit_or("seen").alias("seen"), F.sum("n").alias("n"))
+    lowest_gap = F.bit_count(F.col("seen").bitwiseAND(F.bitwise_not(F.col("seen") + 1)))
+    # CELLS rows at most, six bytes each.
+    found = counted.select(F.col("cell").cast("int"), lowest_gap.cast("byte").alias("gap"),
+                           F.round(4 * F.log2("n")).cast("byte").alias("often")).toArrow()
+    out, place = np.zeros((2, CELLS), np.float32), found["cell"].to_numpy()
+    share = np.clip(2.0 ** found["gap"].to_numpy() / 0.77351 / max(1, docs.count()), 1e-12, 1.0)
+    out[0] = 1.0
+    out[0, place] = np.clip(np.log(share) / np.log(COMMON), LEAST_WEIGHT, 1.0)
+    out[1, place] = found["often"].to_numpy()
+    return out
 
-    bits = docs.select("text").mapInArrow(of, "cell long, seen long").groupBy("cell").agg(F.bit_or("seen").alias("seen"))
-    found = bits.toPandas()  # CELLS rows at most
-    lowest_gap = ~found["seen"].to_numpy() & (found["seen"].to_numpy() + 1)
-    documents = np.zeros(CELLS)
-    documents[found["cell"]] = lowest_gap / 0.77351
-    share = np.clip(documents / max(1, docs.count()), 1e-12, 1.0)
-    return np.clip(np.log(share) / np.log(COMMON), LEAST_WEIGHT, 1.0).astype(np.float32)
+
+def rarity(docs: DataFrame) -> np.ndarray:
+    """Weight of each cell of shingles."""
+    return cells(docs)[0]
 
 
 def weighted_shingles(text: str, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,10 +128,28 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / total) if total else 0.0
 
 
+def rarest(text: str, weights: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The shingles of which a text must share one with any text alike enough.
+
+    From the rarest on, with the weight of each and all that follow it, and the text's whole
+    weight. A shingle that occurs several times counts as several.
+    """
+    found, times = shingles(text, SHINGLE_WORDS)
+    cell = np.repeat((found % np.uint64(CELLS)).astype(np.int64), times)
+    again = np.arange(len(cell)) - np.repeat(np.cumsum(times) - times, times)
+    found = mixed(np.repeat(found, times) + again.astype(np.uint64))
+    order = np.lexsort((found, often[cell]))
+    weight = weights[cell[order]].astype(np.float64)
+    rest = np.cumsum(weight[::-1])[::-1]
+    total = float(weight.sum())
+    kept = rest >= MIN_SIMILARITY * total * (1 - ROUNDING)
+    return found[order][kept].astype(np.int64), rest[kept], total
+
+
 def _banded(docs: DataFrame, sent) -> DataFrame:
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [bands(*weighted_shingles(x or "", sent.value)) for x in batch.column("text").to_pylist()]
+            found = [bands(*weighted_shingles(x or "", sent.value[0])) for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("copy"), pa.array(found, pa.list_(pa.int64()))],
                 names=["doc_id", "copy", "bands"])
@@ -124,10 +158,11 @@ def _banded(docs: DataFrame, sent) -> DataFrame:
     return docs.select("doc_id", copy.alias("copy"), "text").mapInArrow(of, "doc_id long, copy binary, bands array<long>")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of texts that share a band."""
-    placed = texts.select("id", F.explode("bands").alias("bucket"))
-    shared = reuse(placed.join(placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket"))
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b: all of a small bucket, and each text of a large one with two of its texts.
+
+    ``shared`` holds (bucket, id, n): the texts of each bucket and their number.
+    """
     central = shared.groupBy("id").agg(F.sum("n").alias("met"))
     ranked = shared.where(F.col("n") > ALL_PAIRS_UP_TO).join(central, "id")
     heads = ranked.groupBy("bucket").agg(
@@ -139,6 +174,42 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
 
 
+def _missed(docs: DataFrame, shared: DataFrame, roots: DataFrame, sent) -> DataFrame:
+    """Pairs (a, b) of large buckets that may be alike and are of different classes so far.
+
+    ``roots`` (id, root) tells the classes of the texts that have links.
+    """
+    large = shared.where(F.col("n") > ALL_PAIRS_UP_TO).join(roots, "id", "left") \
+        .select("bucket", "id", F.coalesce("root", "id").alias("class"))
+    mixed_buckets = large.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+    open_ = large.join(mixed_buckets, "bucket", "left_semi").select(F.col("id").alias("doc_id"), "class").distinct()
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                found = [rarest(x or "", *sent.value) for x in part.column("text").to_pylist()]
+                size = [len(x) for x, _, _ in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column(c).to_numpy(), size)) for c in ("doc_id", "class")]
+                    + [pa.array(np.concatenate([x for x, _, _ in found])), pa.array(np.concatenate([r for _, r, _ in found])),
+                       pa.array(np.repeat([t for _, _, t in found], size))], names=["id", "class", "shingle", "rest", "total"])
+
+    held = docs.select("doc_id", "text").join(open_, "doc_id").mapInArrow(
+        of, "id long, class long, shingle long, rest double, total double")
+    held = reuse(held.dropDuplicates(["id", "shingle"]))
+    # Of two texts the lighter one must share a shingle from an even smaller part of its own.
+    needed = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (1 - ROUNDING)
+    early = F.col("rest") >= needed * F.col("total")
+    several = held.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.bool_or(early).alias("early")) \
+        .where("least < most and early").select("shingle")
+    held = reuse(held.join(several, "shingle"))
+    light = held.where(early).select("shingle", *(F.col(c).alias(f"{c}_") for c in ("id", "class", "rest", "total")))
+    alike = (F.col("class") != F.col("class_")) & (F.col("total_") <= F.col("total")) \
+        & (F.least("rest", "rest_") >= needed / 2 * (F.col("total") + F.col("total_")))
+    return held.join(light, "shingle").where(alike).select(F.least("id", "id_").alias("a"), F.greatest("id", "id_").alias("b")).distinct()
+
+
 def _links(docs: DataFrame, pairs: DataFrame, sent) -> DataFrame:
     """The pairs whose texts are similar enough."""
     spark = docs.sparkSession
@@ -154,8 +225,8 @@ def _links(docs: DataFrame, pairs: DataFrame, sent) -> DataFrame:
             alike = []
             for b, x, y in zip(*(batch.column(c).to_pylist() for c in ("b", "x", "y"))):
                 if b != last:
-                    last, known = b, weighted_shingles(y or "", sent.value)
-                alike.append(similarity(weighted_shingles(x or "", sent.value), known) >= MIN_SIMILARITY)
+                    last, known = b, weighted_shingles(y or "", sent.value[0])
+                alike.append(similarity(weighted_shingles(x or "", sent.value[0]), known) >= MIN_SIMILARITY)
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), "a") \
@@ -193,11 +264,17 @@ def classes(docs: DataFrame) -> DataFrame:
     class of an equal text that has one, else null. An empty table stays empty.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sent = docs.sparkSession.sparkContext.broadcast(rarity(docs))
+    sent = docs.sparkSession.sparkContext.broadcast(cells(docs))
     banded = reuse(_banded(docs, sent))
     texts = banded.groupBy("copy").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"))
     texts = reuse(texts)
-    links = _links(docs, _candidates(texts.where("id is not null")), sent)
-    of_text = texts.select("copy", "id").join(components(links), "id", "left") \
+    placed = texts.where("id is not null").select("id", F.explode("bands").alias("bucket"))
+    shared = reuse(placed.join(placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket"))
+    roots = reuse(components(_links(docs, _candidates(shared), sent)))
+    more = reuse(_links(docs, _missed(docs, shared, roots, sent), sent))
+    if not more.isEmpty():
+        roots = reuse(components(more.unionByName(roots.where("id != root").select(F.col("id").alias("a"), F.col("root").alias("b")))))
+    sent.destroy()
+    of_text = texts.select("copy", "id").join(roots, "id", "left") \
         .select("copy", F.coalesce("root", "id").alias("class_id"))
     return banded.select("doc_id", "copy").join(of_text, "copy").select("doc_id", "class_id")
