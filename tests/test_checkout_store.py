@@ -140,3 +140,16 @@ def test_streamed_titles_are_released_once(spark, tmp_path):
     want = {(r.t, r.first, sum(x < r.over for x in times[r.t])) for r in ends
             if r.over + dt.timedelta(days=180) <= dt.datetime.fromisoformat(latest)}
     assert {tuple(r) for r in seen.values()} == want and want
+
+
+def test_a_delivery_is_loaded_once_when_no_days_are_missing(spark, tmp_path):
+    columns = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    write = lambda rows, schema, name: spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    write([record("a", "1", "2010-01-05T10:00")], columns, "checkout_feed")
+    write([record("b", "1", "2010-01-06T10:00"), record("a", "2", "2010-01-05T10:00")], columns, "feed_updates")
+    write([(dt.date(2010, 1, 5), True)], "event_date date, mirrored boolean", "mirror_index")
+    run = lambda: [tuple(r) for r in update_jobs.scheduled_update(spark, str(tmp_path), str(tmp_path / "out")).collect()]
+    assert run() == [("checkouts", 1, 1, 0, 1, 2), ("catalog", 1, 1, 0, 1, 2)]
+    loads = len(CheckoutStore(spark, f"{tmp_path}/out/store").loads())
+    assert run() == [("checkouts", 2, 0, 0, 0, 2), ("catalog", 2, 0, 0, 0, 2)]
+    assert len(CheckoutStore(spark, f"{tmp_path}/out/store").loads()) == loads == 2
