@@ -105,9 +105,10 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "ids
 
     ``decoded`` holds the bytes that the ids decode to, which equal the text's
     UTF-8 bytes. Null texts count as empty and have no ids. All other columns
-    stay, whatever their names; rows are independent, so repeated rows stay
-    repeated and an empty table stays empty.
+    stay, but ones already named like the two results are replaced. Rows are
+    independent, so repeated rows stay repeated and an empty table stays empty.
     """
+    docs = docs.drop(*{ids, "decoded"} - {text})
     others = [f for f in docs.schema.fields if f.name != text]
     schema = StructType(list(others)).add(ids, ArrayType(IntegerType())).add("decoded", BinaryType())
 

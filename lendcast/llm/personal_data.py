@@ -1,16 +1,19 @@
 """Personal data: spans that strict formats prove, and spans that a trained model adds.
 
 Strict forms of mail and network addresses, card and telephone numbers that pass
-their checks are always personal data. Where a form matches but fails, it often ran
-over two numbers that stand side by side. There, generators propose every run of
-digit groups, so proposals overlap. Gradient-boosted trees weigh each by format and
-context, and thresholds calibrated on held-out spans select. The trees learn from the
-strict spans themselves: a proven span is right, any other cut of it is wrong.
+their checks are always personal data. Beyond them, generators propose every run of
+neighbouring digit groups in the text and every mail address written in words, such
+as ``jo (at) example (dot) org``, so proposals overlap and most are wrong.
+Gradient-boosted trees weigh each by format and context, and thresholds calibrated on
+held-out spans select. The trees learn from the strict spans themselves: a proven span
+is right, also when its country code is left out, and any other cut of it is wrong. So
+are dates, amounts and plain numbers without a word such as "call" before them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,17 +29,26 @@ KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")  # a match starts where its digits do
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# A run of digit groups, each with the signs before it; proposals are made of neighbouring groups.
+# Proposals are made of neighbouring digit groups with at most two signs between them.
 GROUP = re.compile(r"\+?\(?[0-9]+")
-FEWEST_DIGITS, MOST_DIGITS = 7, 19
+BETWEEN = re.compile(r"[ ()./-]{0,2}")
+FEWEST_DIGITS, MOST_DIGITS, CARD_DIGITS = 7, 19, 14
+# The parts of a mail address that is written in words.
+AT = re.compile(r" ?[\[({<] ?(?:at|@) ?[\])}>] ?| at ", re.I)
+DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot |\.)"
+HOST = re.compile(rf"[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)+", re.I)
+WORDED_DOT = re.compile(DOT, re.I)
 CONTEXT = 24
-CONTEXT_WORDS = re.compile(r"phone|tel|call|mobil|fax|card|visa|pay|karte|carte|tarjeta", re.I)
+CONTEXT_WORDS = re.compile(r"phone|tel|call|mobil|fax|card|visa|pay|karte|carte|tarjeta|mail|contact|write", re.I)
+DATE = re.compile(r"(?:19|20)[0-9]{2}([-/. ])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])|[0-9]{1,2}([-/. ])[0-9]{1,2}\2(?:19|20)[0-9]{2}(?![0-9])")
+AMOUNT = re.compile(r"[$€£%]")
 
 MOST_EXAMPLES = 20_000  # proposals of each label to learn from, drawn by hash
 FEWEST_EXAMPLES = 20  # of each label, below which nothing is added
+WRONG_PER_TEXT = 50  # wrong proposals of a text that may serve as examples; open ones are all weighed
 HELD_OUT = 5  # one example in so many calibrates the thresholds
 MIN_PRECISION = 0.98
 
@@ -68,7 +80,7 @@ def strict_spans(text: str) -> Iterator[tuple[str, int, int, int]]:
     """
     yield from (("email", start, end, 1) for start, end in _emails(text))
     for m in IP.finditer(text):
-        yield "ip", m.start(), m.end(), int(all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split(".")))
+        yield "ip", m.start(), m.end(), int(all(len(x.lstrip("0")) < 4 and int(x[-3:]) < 256 for x in m[0].split(".")))
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if len(digits) >= 14:
@@ -78,46 +90,101 @@ def strict_spans(text: str) -> Iterator[tuple[str, int, int, int]]:
         yield "phone", m.start(), m.end(), -1 if n > 15 else int(n >= 10)
 
 
-def proposals(text: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
-    """(kind, start, end) of every run of whole digit groups between ``start`` and ``end``."""
-    groups = [m.span() for m in GROUP.finditer(text, start, end)]
-    for i, (first, _) in enumerate(groups):
-        n = 0
-        for (at, last) in groups[i:]:
-            n += sum(c.isdigit() for c in text[at:min(last, at + MOST_DIGITS + 3)])
-            if n > MOST_DIGITS:
+def number_proposals(text: str) -> Iterator[tuple[int, int, int]]:
+    """(kind, start, end) of every run of whole neighbouring digit groups with as many digits as numbers have.
+
+    Groups of fewer than two digits on average are tables or lists, not numbers.
+    """
+    groups = [(m.start(), m.end(), m.end() - m.start() - m[0].count("+") - m[0].count("(")) for m in GROUP.finditer(text)]
+    for i, (first, last, n) in enumerate(groups):
+        j = i
+        while n <= MOST_DIGITS:
+            if n >= max(FEWEST_DIGITS, 2 * (j - i + 1)):
+                yield KINDS.index("phone" if text[first] in "+(" or n < CARD_DIGITS else "card"), first, last
+            j += 1
+            if j == len(groups) or groups[j][0] - last > 2 or not BETWEEN.fullmatch(text, last, groups[j][0]):
                 break
-            if n >= FEWEST_DIGITS:
-                yield KINDS.index("phone" if text[first] in "+(" else "card"), first, last
+            last, n = groups[j][1], n + groups[j][2]
+
+
+def worded_emails(text: str) -> Iterator[tuple[int, int, str, bool]]:
+    """(start, end, address, plain) of addresses with words for @; ``plain`` if nothing but "at" tells one from prose."""
+    done = 0
+    for at in AT.finditer(text):
+        start = at.start()
+        while start > done and text[start - 1] in _LOCAL:
+            start -= 1
+        host = HOST.match(text, at.end()) if start < at.start() else None
+        if host:
+            done = host.end()
+            dots = WORDED_DOT.findall(host[0])
+            yield start, done, f"{text[start:at.start()]}@{WORDED_DOT.sub('.', host[0])}", at[0].lower() == " at " and "." in dots
+        else:
+            done = max(done, at.start())
 
 
-def features(text: str, kind: int, start: int, end: int) -> list[float]:
+def features(kind: int, span: str, before: str, after: str) -> list[float]:
     """What the trees see: the span's format and the text around it."""
-    span, before, after = text[start:end], text[max(0, start - CONTEXT):start], text[end:end + CONTEXT]
-    groups = [len(x) for x in re.findall("[0-9]+", span)]
+    groups = [len(x) for x in re.findall("[0-9]+" if kind >= KINDS.index("card") else "[A-Za-z0-9]+", span)] or [0]
     return [float(x) for x in (
-        kind, sum(groups), len(groups), max(groups), min(groups), groups[0], groups[-1], span[0] == "+", "(" in span,
+        kind, sum(groups), len(groups), max(groups), min(groups), groups[0], groups[-1], span[:1] == "+", "(" in span,
         passes_luhn("".join(re.findall("[0-9]", span))), span.count("."), span.count("-"), span.count(" "),
-        before[-1:].isalnum(), after[:1].isalnum(), before.rstrip()[-1:].isdigit(), after.lstrip(" (-.")[:1].isdigit(),
+        before[-1:].isalnum(), after[:1].isalnum(), before.rstrip(" (-./+")[-1:].isdigit(), after.lstrip(" (-./")[:1].isdigit(),
         bool(CONTEXT_WORDS.search(before)))]
 
 
+class _Places:
+    """Answers whether a span overlaps any of the given ones, in logarithmic time."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.starts, self.ends = [], []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touch(self, start: int, end: int) -> bool:
+        at = bisect_right(self.starts, end - 1) - 1
+        return at >= 0 and self.ends[at] > start
+
+
 def examined(text: str) -> tuple[list[dict], list[dict]]:
     """The proven spans of ``text``, and proposals with label 1 (proven), 0 (wrong) or -1 (open)."""
     strict = list(strict_spans(text))
     sure = [(KINDS.index(kind), start, end) for kind, start, end, verdict in strict if verdict == 1]
-    taken, numbers = [(start, end) for _, start, end in sure], {x for x in sure if x[0] >= KINDS.index("card")}
-    found: dict[tuple[int, int, int], int] = {}
-    for kind, start, end, verdict in strict:
-        if kind in ("email", "ip"):
-            continue
-        glued = text[max(0, start - 1):start].isalpha() or text[end:end + 1].isalpha()  # part of a name or key
-        for x in proposals(text, start, end):
-            wrong = verdict == 0 or glued or any(a < x[2] and x[1] < b for a, b in taken)
-            found[x] = 1 if x in numbers else 0 if wrong else found.get(x, -1)
-    return ([{"kind": k, "start": s, "end": e} for k, s, e in sure],
-            [{"kind": k, "start": s, "end": e, "label": label, "features": features(text, k, s, e)}
-             for (k, s, e), label in found.items()])
+    proven, phone = set(sure), KINDS.index("phone")
+    taken = _Places([(start, end) for _, start, end in sure])
+    failed = _Places([(start, end) for _, start, end, verdict in strict if verdict == 0])
+    dates = _Places([m.span() for m in DATE.finditer(text)])
+    found, n_wrong = [], 0
+
+    def add(kind: int, start: int, end: int, label: int, span: str, before_at: int) -> None:
+        found.append({"kind": kind, "start": start, "end": end, "label": label, "features": features(
+            kind, span, text[max(0, before_at - CONTEXT):before_at], text[end:end + CONTEXT])})
+
+    for kind, start, end in number_proposals(text):
+        before, after = text[max(0, start - CONTEXT):start], text[end:end + 2]
+        wrong = (
+            taken.touch(start, end) or failed.touch(start, end) or dates.touch(start, end)
+            or before[-1:].isalpha() or after[:1].isalpha()  # part of a name or key
+            or AMOUNT.search(before[-2:] + after) or text[start:end].isdigit() and not CONTEXT_WORDS.search(before))
+        label = 1 if (kind, start, end) in proven else 0 if wrong else -1
+        n_wrong += label == 0
+        if label or n_wrong <= WRONG_PER_TEXT:
+            add(kind, start, end, label, text[start:end], start)
+    for kind, start, end in sure:
+        if kind == phone:  # the same number as written within its country
+            code = GROUP.match(text, start)
+            national = GROUP.search(text, code.end(), end)
+            if national and sum(map(str.isdigit, text[national.start():end])) >= FEWEST_DIGITS:
+                add(kind, national.start(), end, 1, text[national.start():end], start)
+        elif kind == KINDS.index("email"):
+            add(kind, start, end, 1, text[start:end], start)
+    for start, end, address, plain in worded_emails(text):
+        add(KINDS.index("email"), start, end, 0 if plain or taken.touch(start, end) else -1, address, start)
+    return [{"kind": k, "start": s, "end": e} for k, s, e in sure], found
 
 
 _SPAN = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
@@ -232,17 +299,23 @@ def redacted(text: str, spans: list[tuple[int, int, int]]) -> str:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """Replace personal data in ``text`` by its kind in brackets; other columns and texts stay as they are."""
+    """Replace personal data in ``text`` by its kind in brackets; other columns and texts stay as they are.
+
+    Null texts stay null. Any further columns may have any names.
+    """
     columns = docs.columns
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    rows = found(keyed.select(F.col("_key").alias("doc_id"), "text")).withColumn("_spans", F.concat("sure", "added")) \
-        .where(F.size("_spans") > 0).select(F.col("doc_id").alias("_key"), "_spans").dropDuplicates(["_key"])
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct(*(docs[f"`{c}`"] for c in columns)).alias("doc"))
+    rows = found(keyed.select(F.col("key").alias("doc_id"), "doc.text")).withColumn("spans", F.concat("sure", "added")) \
+        .where(F.size("spans") > 0).select(F.col("doc_id").alias("key"), "spans").dropDuplicates(["key"])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text if not spans else redacted(text, [(x["kind"], x["start"], x["end"]) for x in spans])
-                     for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns], names=columns)
-
-    return keyed.join(rows, "_key", "left").select(*columns, "_spans").mapInArrow(of, docs.schema)
+        for batch in batches:  # the spans come first, then the columns in order
+            values = batch.columns[1:]
+            at = columns.index("text")
+            values[at] = pa.array([
+                text if not spans else redacted(text, [(x["kind"], x["start"], x["end"]) for x in spans])
+                for text, spans in zip(values[at].to_pylist(), batch.column(0).to_pylist())], pa.string())
+            yield pa.RecordBatch.from_arrays(values, names=columns)
+
+    joined = keyed.join(rows, "key", "left").select("spans", "doc.*")
+    return joined.toDF(*map(str, range(len(columns) + 1))).mapInArrow(of, docs.schema)
