@@ -2,11 +2,14 @@
 
 Documents stay where they are read. Each task indexes its documents in shards: for
 every query term, the documents that hold it and the term's highest score in each
-block of documents. Adding up these maxima bounds what a block can score for a
-query. The blocks with the highest bounds are scored first; of the others, only
-those whose bound exceeds the k-th best score so far are scored at all (block-max
-WAND pruning, Ding and Suel, 2011). Term frequencies over the whole corpus make the
-shards' scores comparable, so the best of their results are the exact result.
+block of documents. Pruning follows block-max WAND (Ding and Suel, 2011): with the
+k-th best score known so far, the postings of common terms are not read. Documents are
+found by their rarer terms, and the common ones add at most their block's maxima.
+Only documents that may still reach the k-th best score are scored in full.
+
+One part of the documents is searched first. Its k-th best scores go to the search of
+the others, whose shards return only what beats them. Term frequencies over the whole
+corpus make the shards' scores comparable, so the best of their results are exact.
 
 Queries are sent in blocks of bounded size, one pass over the documents each.
 """
@@ -26,7 +29,10 @@ from lendcast.session import new_work_dir
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 8192
 BLOCK_DOCUMENTS = 32
-FIRST_BLOCKS = 8
+FIRST_BLOCKS = 2
+FIRST_PART = 8  # one document in so many is searched first
+COMMON_SHARE = 0.3  # common terms may add up to this share of the k-th best score
+SLACK = 1 - 1e-9  # room for rounding where bounds are compared
 QUERY_BLOCK_TERMS = 2_000_000  # terms of all queries that are sent at once
 
 
@@ -36,41 +42,64 @@ class Index:
     def __init__(self, ids: list[int], lengths: list[int], terms: list[np.ndarray], times: list[np.ndarray],
                  weights: np.ndarray, mean_length: float):
         self.ids = np.array(ids, np.int64)
-        docs = np.repeat(np.arange(len(ids)), [len(t) for t in terms])
-        term, n = np.concatenate(terms), np.concatenate(times).astype(np.float64)
-        score = weights[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * np.array(lengths)[docs] / mean_length))
-        order = np.argsort(term, kind="stable")
-        self.docs, self.scores, term = docs[order].astype(np.int32), score[order], term[order]
+        self.repeated = len(ids) - len(np.unique(self.ids))
+        self.doc_starts = np.concatenate([[0], np.cumsum([len(t) for t in terms])])
+        docs = np.repeat(np.arange(len(ids)), np.diff(self.doc_starts))
+        self.terms, n = np.concatenate(terms), np.concatenate(times).astype(np.float64)
+        self.term_scores = weights[self.terms] * n * (K1 + 1) / (n + K1 * (1 - B + B * np.array(lengths)[docs] / mean_length))
+        order = np.argsort(self.terms, kind="stable")
+        self.docs, self.scores, term = docs[order].astype(np.int32), self.term_scores[order], self.terms[order]
         self.starts = np.searchsorted(term, np.arange(len(weights) + 1))
         first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(self.docs // BLOCK_DOCUMENTS, prepend=-1))
         self.blocks = self.docs[first] // BLOCK_DOCUMENTS if len(first) else np.zeros(0, np.int32)
         self.maxima = np.maximum.reduceat(self.scores, first) if len(first) else np.zeros(0)
         self.block_starts = np.searchsorted(term[first], np.arange(len(weights) + 1))
+        self.highest = np.zeros(len(weights))
+        np.maximum.at(self.highest, term[first], self.maxima)
+        self.of_block = np.arange(len(ids)) // BLOCK_DOCUMENTS
+        self.asked = np.zeros(len(weights), bool)
 
     @staticmethod
-    def _ranges(starts: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """All places from starts[t] to starts[t + 1] for each term t."""
-        first, size = starts[terms], starts[terms + 1] - starts[terms]
+    def _ranges(starts: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """All places from starts[i] to starts[i + 1] for each item i."""
+        first, size = starts[items], starts[items + 1] - starts[items]
         return np.repeat(first - np.concatenate([[0], np.cumsum(size)[:-1]]), size) + np.arange(size.sum())
 
-    def top(self, terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents for a query; ties go to the smaller id."""
+    def _bounds(self, terms: np.ndarray) -> np.ndarray:
+        """Per block, the most that ``terms`` can add to the score of one of its documents."""
         at = self._ranges(self.block_starts, terms)
-        bounds = np.bincount(self.blocks[at], self.maxima[at], -(-len(self.ids) // BLOCK_DOCUMENTS))
-        places = self._ranges(self.starts, terms)
-        docs, scores = self.docs[places], self.scores[places]
-        of_block = docs // BLOCK_DOCUMENTS
-        best = np.zeros(len(bounds), bool)
-        best[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
-        some = best[of_block]
-        total = np.bincount(docs[some], scores[some], len(self.ids))
-        least = np.partition(total, -k)[-k] if len(total) > k else 0.0
-        rest = ((bounds >= least * (1 - 1e-9)) & (bounds > 0) & ~best)[of_block]
-        if rest.any():
-            total += np.bincount(docs[rest], scores[rest], len(self.ids))
-        found = np.flatnonzero(total > 0)
-        found = found[np.lexsort((self.ids[found], -total[found]))[:k]]
-        return self.ids[found], total[found]
+        return np.bincount(self.blocks[at], self.maxima[at], -(-len(self.ids) // BLOCK_DOCUMENTS))
+
+    def _full_scores(self, docs: np.ndarray) -> np.ndarray:
+        """Scores of ``docs`` for the terms marked in ``asked``, added up in the same order everywhere."""
+        places = self._ranges(self.doc_starts, docs)
+        owner = np.repeat(np.arange(len(docs)), self.doc_starts[docs + 1] - self.doc_starts[docs])
+        held = self.asked[self.terms[places]]
+        return np.bincount(owner[held], self.term_scores[places[held]], len(docs))
+
+    def top(self, terms: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best documents that score at least ``least``; ties go to the smaller id."""
+        enough = k + self.repeated
+        self.asked[terms] = True
+        raised = lambda least, scores: max(least, np.partition(scores, -enough)[-enough]) if len(scores) >= enough else least
+        if not least:
+            promising = np.argsort(-self._bounds(terms))[:FIRST_BLOCKS]
+            least = raised(least, self._full_scores(np.flatnonzero(np.isin(self.of_block, promising))))
+        terms = terms[np.argsort(self.highest[terms])]
+        n_common = np.searchsorted(np.cumsum(self.highest[terms]), COMMON_SHARE * least)
+        places = self._ranges(self.starts, terms[n_common:])
+        most = np.bincount(self.docs[places], self.scores[places], len(self.ids)) + self._bounds(terms[:n_common])[self.of_block]
+        found = np.flatnonzero(most >= max(least * SLACK, 1e-300))
+        if len(found) > 4 * enough:  # the best of them raise the bar for the others
+            least = raised(least, self._full_scores(found[np.argpartition(-most[found], enough)[:enough]]))
+            found = found[most[found] >= least * SLACK]
+        scores = self._full_scores(found)
+        self.asked[terms] = False
+        found, scores = found[scores > 0], scores[scores > 0]
+        order = np.lexsort((self.ids[found], -scores))
+        order = order[np.sort(np.unique(self.ids[found][order], return_index=True)[1])][:k]
+        order = order[scores[order] >= least * SLACK]
+        return self.ids[found[order]], scores[order]
 
 
 def _counted(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
@@ -102,14 +131,14 @@ def _frequencies(docs: DataFrame, vocabulary) -> np.ndarray:
     return frequencies
 
 
-def _searched(docs: DataFrame, queries, vocabulary, weights, mean_length: float, k: int) -> DataFrame:
-    """The k best documents of each shard for each query of the block."""
+def _searched(docs: DataFrame, queries, vocabulary, weights, mean_length: float, k: int, least) -> DataFrame:
+    """The k best documents of each shard for each query of the block, if they reach the query's ``least`` score."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard: tuple[list, list, list, list] = ([], [], [], [])
 
         def results() -> pa.RecordBatch:
             index = Index(*shard, weights.value, mean_length)
-            found = [(query, *index.top(terms, k)) for query, terms in queries.value]
+            found = [(query, *index.top(terms, k, least.value.get(query, 0.0))) for query, terms in queries.value]
             for part in shard:
                 part.clear()
             return pa.RecordBatch.from_arrays(
@@ -137,12 +166,16 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     (``queries``: query_id, text). Rows without id are left out. Documents that share
     no word with a query are no result, so queries may have fewer than k, and those
     without words none. Ties go to the smaller doc_id. Empty tables give no rows.
+    Rows of ``queries`` with the same id are one query of all their words. Of rows of
+    ``docs`` with the same id, the one with the highest score counts.
     """
     spark = docs.sparkSession
     send = spark.sparkContext.broadcast
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    queries = queries.select(F.col("query_id").cast("long"), "text").where("query_id is not null")
+    queries = queries.select(F.col("query_id").cast("long"), "text").where("query_id is not null") \
+        .groupBy("query_id").agg(F.concat_ws(" ", F.collect_set("text")).alias("text"))
     size = docs.agg(F.count(F.lit(1)), F.avg(F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[\x00-\x20]+"), "")))).first()
+    first = F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_PART)) == 0
     path, block, n_terms, blocks = new_work_dir(spark, "found"), [], 0, 0
 
     def search() -> None:
@@ -152,9 +185,23 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         n = _frequencies(docs, sent)
         weights = send(np.log1p((size[0] - n + 0.5) / (n + 0.5)))
         coded = send([(query, np.searchsorted(vocabulary, terms)) for query, terms in block])
-        _searched(docs, coded, sent, weights, size[1], k).write.parquet(f"{path}/block={blocks}")
+        least = send({})
+        for part, of_part in enumerate((first, ~first)):
+            place = f"{path}/block={blocks}/part={part}"
+            _searched(docs.where(of_part), coded, sent, weights, size[1], k, least).write.parquet(place)
+            if part == 0:
+                least.destroy()
+                known = ranked(spark.read.parquet(place)).where(F.col("rank") == k)
+                least = send({r.query_id: r.score for r in known.collect()})  # one number per query of the block
+        for variable in (sent, weights, coded, least):
+            variable.destroy()
         block, n_terms, blocks = [], 0, blocks + 1
 
+    def ranked(found: DataFrame) -> DataFrame:
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+        return found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score")) \
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
     for row in queries.toLocalIterator():
         terms = np.unique(text_hashes(row.text or ""))
         if len(terms):
@@ -166,6 +213,4 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         search()
     if not blocks:
         return spark.createDataFrame([], "query_id long, rank int, doc_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return spark.read.parquet(path).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "doc_id", "score")
+    return ranked(spark.read.parquet(path)).select("query_id", "rank", "doc_id", "score")
