@@ -186,9 +186,10 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         weights = send(np.log1p((size[0] - n + 0.5) / (n + 0.5)))
         coded = send([(query, np.searchsorted(vocabulary, terms)) for query, terms in block])
         least = send({})
-        for part, of_part in enumerate((first, ~first)):
+        fewer = max(1, docs.rdd.getNumPartitions() // FIRST_PART)  # so that shards of the first part are full, too
+        for part, some in enumerate((docs.where(first).coalesce(fewer), docs.where(~first))):
             place = f"{path}/block={blocks}/part={part}"
-            _searched(docs.where(of_part), coded, sent, weights, size[1], k, least).write.parquet(place)
+            _searched(some, coded, sent, weights, size[1], k, least).write.parquet(place)
             if part == 0:
                 least.destroy()
                 known = ranked(spark.read.parquet(place)).where(F.col("rank") == k)
