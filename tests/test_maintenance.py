@@ -116,3 +116,12 @@ def test_a_delivery_is_added_once_and_to_its_own_days(spark, tmp_path):
                     for r in store_delivery(feed_updates(spark, data), store, rejects).collect()}
     assert days() == {"2018-01-02": (2, 1, 3), "2017-05-05": (2, 1, 1), "None": (2, 1, 2)}
     assert days() == {"2018-01-02": (2, 0, 3), "2017-05-05": (2, 0, 1), "None": (2, 0, 2)}
+
+
+def test_duplicate_report_moves_each_record_once(spark, tmp_path, capsys):
+    rows = [record(1, "2018-01-02T10:00:00.000"), record(1, "2018-01-02T10:00:00.000"),
+            record(1, "2018-01-02T10:00:00.000", title=None, typ="acdvd"), record(2, "2018-01-02T10:00:00.000")]
+    report = update_jobs.duplicate_record_report(spark, write(tmp_path, checkout_feed=rows))
+    assert [tuple(r)[1:] for r in report.collect()] == [(3, 2, True, "itemtitle,itemtype")]
+    report.explain()
+    assert "Expand" not in capsys.readouterr().out  # no copy of the record per column
