@@ -34,7 +34,7 @@ from lendcast.operators.catalog import CATALOG_KEY, LABEL, catalog
 from lendcast.operators.checkout_store import CheckoutStore
 from lendcast.operators.checkouts import latest_per_id, readable, rule_breaks, shape_events
 from lendcast.sources.days import DAY
-from lendcast.sources.feed import RAW_COLUMNS, RAW_SCHEMA, with_table_order
+from lendcast.sources.feed import ORDER_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, with_table_order
 from lendcast.session import reuse
 from lendcast.sources.tables import current_version, exists, publish_version
 
@@ -362,16 +362,17 @@ def online_training(spark: SparkSession, source: str, vocab: dict[str, list[str]
         if state.applied(batch_id):
             return
         log.append(readable(shape_events(batch)).where(F.col("event_id").isNotNull()), batch_id)
-        loaded = log.current().where(valid_lengths())
-        horizon = loaded.agg(F.max("event_datetime")).scalar()
-        cat = catalog(loaded).where(
+        stored = log.records()
+        times = latest_per_id(stored.select("event_id", *ORDER_COLUMNS, "event_datetime", valid_lengths().alias("_ok")))
+        horizon = F.lit(times.where("_ok").agg(F.max("event_datetime")).first()[0]).cast("timestamp_ntz")
+        cat = catalog(stored, dedup=True, rules=True).where(
             (F.col("first_checkout") > F.lit(start).cast("timestamp_ntz"))
             & (plus_months("first_checkout", 6) <= horizon))
         done = read_batches(spark, learned)
         if done is not None:
             done = done.where(F.col(BATCH) < batch_id)
             cat = cat.join(done, [F.col(c).eqNullSafe(done[c]) for c in CATALOG_KEY], "left_anti")
-        new_rows = cat.withColumn("label", F.col("first_6mo_checkouts").cast("double"))
+        new_rows = reuse(cat.withColumn("label", F.col("first_6mo_checkouts").cast("double")))
         prev = state.read()
         w = np.zeros(len(names)) if prev is None else np.array(
             [r["weight"] for r in prev.orderBy("feature_index").collect()])

@@ -137,3 +137,14 @@ def test_loading_twice_loads_and_quarantines_nothing_new(spark, small_dir, tmp_p
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert mirror_jobs.load_mirror_since(spark, small_dir, out_dir=out).count() == first
     assert spark.read.parquet(f"{out}/quarantine").count() == quarantined
+
+
+def test_online_training_orders_records_without_their_text(spark, landing, monkeypatch):
+    latest, ordered = fs.latest_per_id, []
+    monkeypatch.setattr(fs, "latest_per_id", lambda rows: ordered.append(rows.columns) or latest(rows))
+    _land(landing, [[_record(1, "2018-01-31T10:00:00.000"), _record(2, "2018-09-01T10:00:00.000", bib="2")],
+                    [_record(3, "2018-09-02T10:00:00.000", bib="2")]])
+    vocab = {"item_type": ["acbk"], "item_collection": ["nanf"]}
+    learned = fs.online_training(spark, f"{landing}/landing", vocab, "2018-01-01", f"{landing}/out", max_files=1)
+    assert [round(r.weight, 9) for r in learned.collect()] == [0.3] * 3  # title 1 is learned once
+    assert ordered and not any("item_title" in columns for columns in ordered)
