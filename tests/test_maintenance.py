@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lendcast.functions.parse import checkout_time, digits_to_long
+from lendcast.operators import comparables
 from lendcast.operators.checkouts import rule_breaks, typed_records
 from lendcast.operators.mirror import load_since, refetch_day, store_all, store_delivery
 from lendcast.plans import text_jobs, update_jobs
@@ -118,6 +119,18 @@ def test_a_delivery_is_added_once_and_to_its_own_days(spark, tmp_path):
     assert days() == {"2018-01-02": (2, 0, 3), "2017-05-05": (2, 0, 1), "None": (2, 0, 2)}
 
 
+def test_closest_titles_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(comparables, "BLOCK_SETS", 4)
+    own = {i: {f"h{i % 7}", f"h{i * i % 11}", "Fiction"} for i in range(40)}
+    rows = [(i, ", ".join(sorted(x))) for i, x in own.items()]
+    sets = comparables.heading_sets(spark.createDataFrame(rows, "item_bibnum long, item_subjects string"))
+    got = comparables.closest_titles(sets.where("item_bibnum < 9"), sets.where("item_bibnum >= 9"), top=3)
+    want = [(i, rank, j, len(own[i] & own[j]) / len(own[i] | own[j])) for i in range(9) for rank, j in enumerate(sorted(
+        range(9, 40), key=lambda j: (-len(own[i] & own[j]) / len(own[i] | own[j]), j))[:3], 1)]
+    assert sorted(map(tuple, got.collect())) == want
+    assert comparables.closest_titles(sets.limit(0), sets).count() == 0 == comparables.closest_titles(sets, sets.limit(0)).count()
+
+
 def test_duplicate_report_moves_each_record_once(spark, tmp_path, capsys):
     rows = [record(1, "2018-01-02T10:00:00.000"), record(1, "2018-01-02T10:00:00.000"),
             record(1, "2018-01-02T10:00:00.000", title=None, typ="acdvd"), record(2, "2018-01-02T10:00:00.000")]
