@@ -75,3 +75,12 @@ def test_late_earlier_checkout_lowers_the_count(spark, events):
     again = refresh_catalog(old, events.unionByName(events.where(F.col("event_id") == "e01")),
                             touched_titles(events, events, events.where(F.col("event_id") == "e01")))
     assert _by(again, "first_6mo_checkouts") == _by(old, "first_6mo_checkouts")
+
+
+def test_titles_are_matched_by_short_binary_keys(spark, capsys):
+    rows = spark.sql("SELECT timestamp_ntz'2018-01-02 10:00:00' AS event_datetime, 1L AS item_bibnum, 'acbk' AS item_type, "
+                     "'nanf' AS item_collection, 'Tide Atlas' AS item_title, 'Oceans' AS item_subjects")
+    found = catalog(rows)
+    assert found.first().first_6mo_checkouts == 1
+    found.explain("extended")
+    assert "unhex(md5(" in capsys.readouterr().out
