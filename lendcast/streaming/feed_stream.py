@@ -268,9 +268,6 @@ def catalog_refresh(spark: SparkSession, source: str, work: str, max_files: int
     path = f"{work}/catalog"
     bucket = F.pmod(F.xxhash64("item_bibnum"), F.lit(buckets)).alias("_bucket")
 
-    def same_title(df: DataFrame, titles: DataFrame) -> DataFrame:
-        return df.join(titles, df.item_bibnum.eqNullSafe(titles._t), "left_semi")
-
     def process(batch: DataFrame, batch_id: int) -> None:
         incoming = readable(shape_events(batch)).where(F.col("event_id").isNotNull())
         previous = _touched_ids(log, incoming, batch_id)
@@ -279,10 +276,7 @@ def catalog_refresh(spark: SparkSession, source: str, work: str, max_files: int
         if previous is not None:
             titles = titles.unionByName(previous.select(F.col("item_bibnum").alias("_t")))
         titles = reuse(titles.distinct())
-        recs = log.records()
-        ids = same_title(recs, titles).select("event_id").distinct()
-        latest = same_title(latest_per_id(recs.join(ids, "event_id", "left_semi")), titles).where(valid_lengths())
-        fresh = catalog(latest).select(*CATALOG_KEY, "first_checkout", "first_6mo_checkouts")
+        fresh = catalog(log.records(), dedup=True, rules=True, titles=titles.withColumnRenamed("_t", "item_bibnum"))
         touched_buckets = titles.select(F.pmod(F.xxhash64("_t"), F.lit(buckets)).alias("_bucket")).distinct()
         rows = fresh.select("*", bucket, F.lit(True).alias("_live"))
         if exists(spark, path):

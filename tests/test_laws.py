@@ -148,3 +148,12 @@ def test_online_training_orders_records_without_their_text(spark, landing, monke
     learned = fs.online_training(spark, f"{landing}/landing", vocab, "2018-01-01", f"{landing}/out", max_files=1)
     assert [round(r.weight, 9) for r in learned.collect()] == [0.3] * 3  # title 1 is learned once
     assert ordered and not any("item_title" in columns for columns in ordered)
+
+
+def test_catalog_refresh_orders_records_without_their_text(spark, landing, monkeypatch):
+    latest, ordered = fs.latest_per_id, []
+    monkeypatch.setattr(fs, "latest_per_id", lambda rows: ordered.append(rows.columns) or latest(rows))
+    _land(landing, [[_record(1, "2018-01-31T10:00:00.000"), _record(2, "2018-07-31T10:00:00.000"), _record(1, "2018-02-01T10:00:00.000")]])
+    found = fs.catalog_refresh(spark, f"{landing}/landing", f"{landing}/out").collect()
+    assert [(r.item_bibnum, r.first_checkout.day, r.first_6mo_checkouts) for r in found] == [(1, 1, 2)]
+    assert not any("item_title" in columns for columns in ordered)
