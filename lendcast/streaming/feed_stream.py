@@ -365,7 +365,7 @@ def online_training(spark: SparkSession, source: str, vocab: dict[str, list[str]
         done = read_batches(spark, learned)
         if done is not None:
             done = done.where(F.col(BATCH) < batch_id)
-            cat = cat.join(done, [F.col(c).eqNullSafe(done[c]) for c in CATALOG_KEY], "left_anti")
+            cat = cat.join(done, [cat[c].eqNullSafe(done[c]) for c in CATALOG_KEY], "left_anti")
         new_rows = reuse(cat.withColumn("label", F.col("first_6mo_checkouts").cast("double")))
         prev = state.read()
         w = np.zeros(len(names)) if prev is None else np.array(
