@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lendcast.functions.parse import checkout_time, digits_to_long
 from lendcast.functions.text import call_class, headings, tokens
-from lendcast.operators.text_features import term_counts, tfidf
+from lendcast.operators.text_features import l2_weights, term_counts, tfidf
 from lendcast.sources.tsv import read_tsv, write_tsv
 
 
@@ -62,3 +62,11 @@ def test_landed_json_keeps_every_record(spark, tmp_path):
     rows = {r["event_id"]: r for r in shape_events(read_feed_json(spark, str(tmp_path / "day.json"))).collect()}
     assert rows["a1"]["item_bibnum"] == 1 and rows["a1"]["item_subjects"] is None
     assert rows["a2"]["item_bibnum"] is None and rows["a2"]["item_subjects"] == "Maps"
+
+
+def test_l2_weights_need_no_shuffle(spark, capsys):
+    docs = spark.createDataFrame([(1, "b1 a1 b1", None), (1, "a1", "a1"), (2, None, "?")], "d int, t string, s string")
+    weights = l2_weights(docs, ["d"], ["t", "s"])
+    assert sorted(map(tuple, weights.collect())) == [(1, "a1", 1, 1 / 5 ** 0.5), (1, "a1", 2, 1.0), (1, "b1", 2, 2 / 5 ** 0.5)]
+    weights.explain()
+    assert "Exchange" not in capsys.readouterr().out
