@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Values may hold line ends, so a file is read by one task, however large it is.
+RECORDS_PER_FILE = 250_000
+
 
 def tsv_options(null_token: str = "None") -> dict[str, str]:
     """Options used on both sides of the round trip."""
@@ -29,7 +32,8 @@ def tsv_options(null_token: str = "None") -> dict[str, str]:
 
 def write_tsv(df: DataFrame, path: str, null_token: str = "None") -> None:
     """Write rows as tab-separated text files (many files; multi-line values stay quoted)."""
-    df.write.mode("errorifexists").options(**tsv_options(null_token)).csv(path)
+    df.write.mode("errorifexists").options(**tsv_options(null_token)) \
+        .option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType, null_token: str = "None") -> DataFrame:

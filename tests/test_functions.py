@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lendcast.functions.parse import checkout_time, digits_to_long
 from lendcast.functions.text import call_class, headings, tokens
 from lendcast.operators.text_features import l2_weights, term_counts, tfidf
+from lendcast.sources import tsv
 from lendcast.sources.tsv import read_tsv, write_tsv
 
 
@@ -64,6 +65,14 @@ def test_landed_json_keeps_every_record(spark, tmp_path):
     assert rows["a2"]["item_bibnum"] is None and rows["a2"]["item_subjects"] == "Maps"
 
 
+def test_large_tsv_tables_are_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tsv, "RECORDS_PER_FILE", 10)
+    rows = spark.range(35).coalesce(1)
+    write_tsv(rows, str(tmp_path / "t"))
+    assert len(list((tmp_path / "t").glob("part-*"))) == 4
+    assert sorted(r.id for r in read_tsv(spark, str(tmp_path / "t"), rows.schema).collect()) == list(range(35))
+
+
 def test_l2_weights_need_no_shuffle(spark, capsys):
     docs = spark.createDataFrame([(1, "b1 a1 b1", None), (1, "a1", "a1"), (2, None, "?")], "d int, t string, s string")
     weights = l2_weights(docs, ["d"], ["t", "s"])
