@@ -8,6 +8,7 @@ same pass. The weights of the features must fit in the driver and in each task.
 
 from __future__ import annotations
 
+import operator
 import pickle
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from lendcast.session import reuse
 
 WEIGHTS_AT_ONCE = 4_000_000  # numbers that travel to and from a task in one pass
+SLICES = 4  # tasks that add up a pass's results
 TOLERANCE = 1e-11
 ALL_ROWS = -1
 
@@ -89,9 +91,16 @@ class Design:
         self.blocks: RDD = stored.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def _summed(self, of: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """The sum over all blocks, added up in a tree of tasks."""
-        add = lambda a, b: b if a is None else a if b is None else a + b
-        return self.blocks.treeAggregate(None, lambda total, block: add(total, of(block)), add)
+        """The sum over all blocks. Tasks add up one slice each, so the driver gets every number once."""
+        def slices(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+            total = None
+            for block in blocks:
+                total = of(block) if total is None else total + of(block)
+            if total is not None:
+                yield from enumerate(np.array_split(total, SLICES))
+
+        summed = self.blocks.mapPartitions(slices).reduceByKey(operator.add, SLICES).collect()
+        return np.concatenate([part for _, part in sorted(summed, key=operator.itemgetter(0))])
 
     def _penalties(self, systems: list[System]) -> np.ndarray:
         out = np.zeros((self.n, len(systems)))
@@ -117,16 +126,19 @@ class Design:
         direction = residual / scale
         size = (residual * direction).sum(axis=0)
         while (size > enough).any():
-            direction = np.where(size > enough, direction, 0.0)
-            sent = self.blocks.context.broadcast(direction)
-            image = self._summed(lambda b: b.back(b.used(left_out) * b.times(sent.value), n)) / rows + penalty * direction
+            # Solved systems take no further part, so passes get smaller.
+            active = np.flatnonzero(size > enough)
+            sent = self.blocks.context.broadcast((direction[:, active], left_out[active]))
+            image = self._summed(lambda b: b.back(b.used(sent.value[1]) * b.times(sent.value[0]), n)) / rows[active] \
+                + penalty[:, active] * direction[:, active]
             sent.destroy()
-            curve = (direction * image).sum(axis=0)
-            move = np.divide(size, curve, out=np.zeros_like(size), where=curve > 0)
-            weights += move * direction
-            residual -= move * image
-            before, size = size, np.where(curve > 0, (residual ** 2 / scale).sum(axis=0), 0.0)
-            direction = residual / scale + direction * np.divide(size, before, out=np.zeros_like(size), where=before > 0)
+            curve = (direction[:, active] * image).sum(axis=0)
+            move = np.divide(size[active], curve, out=np.zeros_like(curve), where=curve > 0)
+            weights[:, active] += move * direction[:, active]
+            residual[:, active] -= move * image
+            before = size[active]
+            size[active] = np.where(curve > 0, (residual[:, active] ** 2 / scale[:, active]).sum(axis=0), 0.0)
+            direction[:, active] = residual[:, active] / scale[:, active] + direction[:, active] * (size[active] / before)
         error = self._summed(lambda b: ((1 - b.used(left_out)) * (b.label[:, None] - b.times(weights)) ** 2).sum(axis=0))
         return weights, error
 

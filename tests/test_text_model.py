@@ -38,6 +38,16 @@ def test_solver_equals_the_dense_solution(spark):
         assert math.isclose(error, (missed ** 2).sum(), rel_tol=1e-6, abs_tol=1e-9)
 
 
+def test_solved_systems_leave_the_passes(spark, monkeypatch):
+    widths, summed = [], Design._summed
+    monkeypatch.setattr(Design, "_summed", lambda self, of: widths.append((x := summed(self, of)).shape[-1]) or x)
+    rows = spark.createDataFrame([(i, float(i * i % 7), 0) for i in range(30)], "id long, label double, fold int")
+    features = spark.createDataFrame([(i, "a", f"{j}", 1.0 + i % (j + 2)) for i in range(30) for j in range(6)],
+                                     "id long, kind string, feature string, feature_value double")
+    Design(rows, features, "id").solve([System({"a": 1e-4}), System({"a": 1e12})])
+    assert widths[1] == 2 and widths[-2] == 1
+
+
 def test_demand_from_text(spark, small_dir, tmp_path):
     found = dict(text_jobs.predict_demand_from_text(spark, small_dir, out_dir=str(tmp_path)).collect())
     matrix = duck_rows(small_dir, text_jobs.TRAINING_MATRIX_WITH_WORDS_SQL)
