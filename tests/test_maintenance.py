@@ -1,11 +1,13 @@
 """Small cases worked out by hand: later deliveries, empty days, stopped writes, odd text. All records are made up."""
 
+import datetime as dt
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lendcast.functions.parse import checkout_time, digits_to_long
-from lendcast.operators import comparables
+from lendcast.operators import comparables, refresh
 from lendcast.operators.checkouts import rule_breaks, typed_records
 from lendcast.operators.mirror import load_since, refetch_day, store_all, store_delivery
 from lendcast.plans import text_jobs, update_jobs
@@ -138,3 +140,17 @@ def test_duplicate_report_moves_each_record_once(spark, tmp_path, capsys):
     assert [tuple(r)[1:] for r in report.collect()] == [(3, 2, True, "itemtitle,itemtype")]
     report.explain()
     assert "Expand" not in capsys.readouterr().out  # no copy of the record per column
+
+
+def test_catalog_changes_read_each_record_once(spark, tmp_path, monkeypatch):
+    """One correction moves a record away, one comes before the title's first checkout; a third title is not touched."""
+    held = [record(1, "2018-01-05T10:00:00.000"), record(2, "2018-07-05T09:00:00.000"), record(3, "2018-03-01T10:00:00.000", "2"),
+            record(4, "2018-03-01T10:00:00.000", "3")]
+    new = [record(3, "2018-01-02T10:00:00.000", "1"), record(5, "2018-03-02T10:00:00.000", "2")]
+    moved = []
+    monkeypatch.setattr(refresh, "reuse", lambda df: moved.append(df.count()) or df)
+    found = update_jobs.refresh_catalog_touched(spark, write(tmp_path, checkout_feed=held, feed_updates=new))
+    time = lambda month, day: dt.datetime(2018, month, day, 10)
+    assert {r.item_bibnum: tuple(r)[5:] for r in found.collect()} == {
+        1: (time(1, 5), 2, time(1, 2), 2), 2: (time(3, 1), 1, time(3, 2), 1)}
+    assert moved == [5]  # the times of both titles, whether held before, after or both
