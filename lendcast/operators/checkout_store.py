@@ -9,6 +9,8 @@ what a stopped load left behind is never read. Two small tables spare reading hi
 * ``times`` counts the checkouts of each title key at each time, as additions and removals
   that add up over loads. Only keys with a change inside their first six months, or before
   them, are counted again, from the months that these windows cover.
+
+A title's text is stored once, in the catalog; checkouts name it by the digest of its key.
 """
 
 from __future__ import annotations
@@ -31,8 +33,7 @@ _ORDER_SCHEMA = "_src int, _file string, _row long"
 TABLES = {
     "records": ", ".join(f"{c} string" for c in RAW_COLUMNS) + f", {_ORDER_SCHEMA}",
     "rejected": ", ".join(f"{c} string" for c in RAW_COLUMNS) + f", {_ORDER_SCHEMA}, reason string",
-    "checkouts": f"event_id string, event_datetime timestamp_ntz, item_callnum string, {_KEY_SCHEMA}, {_ORDER_SCHEMA}, "
-                 "key string, accepted boolean",
+    "checkouts": f"event_id string, event_datetime timestamp_ntz, item_callnum string, {_ORDER_SCHEMA}, key string, accepted boolean",
     "ids": "id_hash long, held_month string",
     "replaced": "event_id string, held_load string",
     "times": "key string, event_datetime timestamp_ntz, n long",
@@ -41,6 +42,9 @@ TABLES = {
 }
 BY_MONTH = {"records", "checkouts", "times"}
 LOADS = "number long, load string, source string, latest timestamp_ntz, n_checkouts long, n_titles long"
+# The version of an id that a load replaces.
+_OLD = f"struct<load: string, order: struct<{_ORDER_SCHEMA.replace(' ', ': ').replace(',: ', ', ')}>, key: string, " \
+       "event_datetime: timestamp_ntz, item_callnum: string, accepted: boolean>"
 REPORT = "table_name string, n_before long, n_added long, n_removed long, n_changed long, n_after long"
 
 
@@ -86,8 +90,10 @@ class CheckoutStore:
         return rows.join(replaced, ["event_id", "load"], "left_anti")
 
     def checkouts(self) -> DataFrame:
-        """One row per accepted checkout: the last record of each id."""
-        return self._current(self.table("checkouts")).where("accepted").select(*EVENT_COLUMNS)
+        """One row per accepted checkout: the last record of each id, with the columns of the title key."""
+        titles = self.catalog().select("key", *self.key)
+        rows = self._current(self.table("checkouts")).where("accepted").join(titles, "key")
+        return rows.select(*[c for c in EVENT_COLUMNS if c in rows.columns])
 
     def _held(self, batch: DataFrame) -> DataFrame:
         """The stored versions of the batch's ids, read from the folders that may hold them."""
@@ -129,10 +135,14 @@ class CheckoutStore:
                 .otherwise(table_rule("id", "itemtype", "collection", "callnumber"))
             write(raw.withColumn("reason", reason).where("reason is not null"), "rejected")
 
-        batch = latest_per_id(readable(shape_events(raw))).select(
-            *EVENT_COLUMNS, *ORDER_COLUMNS, key_id(*self.key).alias("key"), self.accepted.alias("accepted"))
-        batch = reuse(batch.withColumn("month", _month("event_datetime")))
-        known = batch.join(self._held(batch), "event_id", "left")
+        keyed = readable(shape_events(raw)).withColumns({"key": key_id(*self.key), "accepted": self.accepted})
+        batch = latest_per_id(keyed.select("event_id", "event_datetime", "item_callnum", *ORDER_COLUMNS, "key", "accepted")) \
+            .withColumn("month", _month("event_datetime"))
+        if before.number:
+            batch = reuse(batch)
+            known = batch.join(self._held(batch), "event_id", "left")
+        else:
+            known = batch.withColumn("old", F.lit(None).cast(_OLD))
         fresh = reuse(known.where(F.col("old").isNull() | (F.struct(*ORDER_COLUMNS) > F.col("old.order"))))
         write(fresh, "checkouts")
         write(fresh.select(F.xxhash64("event_id").alias("id_hash"), F.col("month").alias("held_month")), "ids")
@@ -142,7 +152,7 @@ class CheckoutStore:
         removed = fresh.where("old.accepted").select("old.key", "old.event_datetime", F.lit(-1).alias("n"))
         times = added.unionByName(removed).groupBy("key", "event_datetime").agg(F.sum("n").alias("n")).where("n != 0")
         times = write(times.withColumn("month", _month("event_datetime")), "times")
-        catalog, titles = self._refreshed(times, fresh.where("accepted").select("key", *self.key))
+        catalog, titles = self._refreshed(times, keyed.select("key", *self.key))
         write(catalog, "catalog")
 
         is_, was = F.col("accepted"), F.coalesce("old.accepted", F.lit(False))
@@ -157,7 +167,7 @@ class CheckoutStore:
     def _refreshed(self, times: DataFrame, keys: DataFrame) -> tuple[DataFrame, tuple[int, int, int]]:
         """The catalog after ``times`` changed, and the numbers of keys added, removed and changed.
 
-        ``keys`` describes the title keys that the load brings.
+        ``keys`` describes the title keys that the load brings, and may hold others and repeat them.
         """
         before = self.catalog()
         end = plus_months("first_checkout", 6)
@@ -174,7 +184,7 @@ class CheckoutStore:
         points = stored.select("key", "event_datetime", "n").unionByName(times.select("key", "event_datetime", "n")) \
             .join(changed.select("key"), "key", "left_semi").groupBy("key", "event_datetime").agg(F.sum("n").alias("n")).where("n > 0")
         counted = window_counts(reuse(points.select(F.col("key").alias("_kid"), "event_datetime")), 6).withColumnRenamed("_kid", "key")
-        named = before.select("key", *self.key).unionByName(keys).join(changed.select("key"), "key", "left_semi").dropDuplicates(["key"])
+        named = before.select("key", *self.key).unionByName(keys).distinct().join(changed.select("key"), "key", "left_semi")
         label = F.when(F.col("item_bibnum").isNull(), 0).otherwise(F.col("_count")).cast("long").alias(LABEL)
         after = reuse(named.join(counted, "key").select("key", *self.key, "first_checkout", label))
         old = before.join(changed.select("key"), "key", "left_semi").select("key", F.struct("first_checkout", LABEL).alias("old"))

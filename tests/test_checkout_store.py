@@ -86,6 +86,13 @@ def test_untouched_months_are_not_read(spark, tmp_path):
     assert store.catalog().where("item_bibnum = 3").select("first_checkout", "first_6mo_checkouts").first() == (dt.datetime(2010, 3, 2, 10), 4)
 
 
+def test_title_text_is_stored_once_per_title(spark, tmp_path):
+    store = CheckoutStore(spark, str(tmp_path))
+    store.load(feed(spark, [record(f"{i}", "1", f"2010-01-0{1 + i}T10:00") for i in range(5)], 0), "first")
+    assert not {"item_title", "item_subjects"} & set(spark.read.parquet(f"{tmp_path}/checkouts").columns)
+    assert [tuple(r) for r in store.checkouts().select("item_title", "item_subjects").distinct().collect()] == [("title 1", "s")]
+
+
 def test_a_stopped_load_leaves_no_trace(spark, tmp_path, monkeypatch):
     store, records = CheckoutStore(spark, str(tmp_path)), feed(spark, [record("a", "1", "2010-01-05T10:00")], 0)
 
