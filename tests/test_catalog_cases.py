@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendcast.operators.catalog import catalog, catalog_by_title, distinct_checkouts, finished_by
+from lendcast.operators import checkouts
+from lendcast.operators.checkouts import last_records, latest_per_id
 from lendcast.operators.refresh import refresh_catalog, touched_titles
 
 T = dt.datetime
@@ -84,3 +86,28 @@ def test_titles_are_matched_by_short_binary_keys(spark, capsys):
     assert found.first().first_6mo_checkouts == 1
     found.explain("extended")
     assert "unhex(md5(" in capsys.readouterr().out
+
+
+def made_up_records(spark):
+    """Four partitions of records, some of which repeat an id."""
+    rows = [(f"id{i % 90}" if i % 10 else None, i, i) for i in range(100)]
+    return spark.createDataFrame(rows, "event_id string, _row long, value long").repartitionByRange(4, "_row").cache()
+
+
+def test_only_records_of_repeated_ids_are_moved(spark):
+    records = made_up_records(spark).withColumn("before", F.spark_partition_id())
+    found = last_records(records).withColumn("after", F.spark_partition_id()).collect()
+    assert {(r.event_id, r.value) for r in found} == {(r.event_id, r.value) for r in latest_per_id(records).collect()}
+    assert all(r.before == r.after for r in found if 10 <= r.value < 90)
+    assert sum(r.event_id is None for r in last_records(records, keep_null_ids=True).collect()) == 10
+
+
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_splitting_by_ids_loses_no_record(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(checkouts, "MOST_SENT_HASHES", most_sent)
+    records = made_up_records(spark)
+    ids = spark.createDataFrame([("id3",), ("id44",), ("new",)], "event_id string")
+    inside, others = checkouts.split_by_ids(records, ids)
+    assert sorted(r.value for r in inside.collect()) == [3, 44, 93]
+    assert sorted(r.value for r in others.collect()) == [i for i in range(100) if i not in (3, 44, 93)]
+    assert {r.value for r in last_records(records).collect()} == {r.value for r in latest_per_id(records).collect()}
