@@ -23,9 +23,10 @@ from pyspark.sql.utils import AnalysisException
 
 from lendcast.functions.parse import checkout_time, key_id, plus_months, valid_lengths
 from lendcast.operators.catalog import CATALOG_KEY, LABEL, window_counts
-from lendcast.operators.checkouts import EVENT_COLUMNS, latest_per_id, readable, shape_events, table_rule
+from lendcast.operators.checkouts import EVENT_COLUMNS, last_records, readable, shape_events, split_by_ids, table_rule
 from lendcast.session import reuse
 from lendcast.sources.feed import ORDER_COLUMNS, RAW_COLUMNS
+from lendcast.sources.tables import COMPRESSION
 
 _KEY_SCHEMA = "item_bibnum long, item_type string, item_collection string, item_title string, item_subjects string"
 _KEY_TYPES = dict(column.split() for column in _KEY_SCHEMA.split(", "))
@@ -33,17 +34,17 @@ _ORDER_SCHEMA = "_src int, _file string, _row long"
 TABLES = {
     "records": ", ".join(f"{c} string" for c in RAW_COLUMNS) + f", {_ORDER_SCHEMA}",
     "rejected": ", ".join(f"{c} string" for c in RAW_COLUMNS) + f", {_ORDER_SCHEMA}, reason string",
-    "checkouts": f"event_id string, event_datetime timestamp_ntz, item_callnum string, {_ORDER_SCHEMA}, key string, accepted boolean",
+    "checkouts": f"event_id string, event_datetime timestamp_ntz, item_callnum string, {_ORDER_SCHEMA}, key binary, accepted boolean",
     "ids": "id_hash long, held_month string",
     "replaced": "event_id string, held_load string",
-    "times": "key string, event_datetime timestamp_ntz, n long",
+    "times": "key binary, event_datetime timestamp_ntz, n long",
     "mirrored": "event_date date",
-    "catalog": f"first_checkout timestamp_ntz, {LABEL} long, key string",
+    "catalog": f"first_checkout timestamp_ntz, {LABEL} long, key binary",
 }
 BY_MONTH = {"records", "checkouts", "times"}
 LOADS = "number long, load string, source string, latest timestamp_ntz, n_checkouts long, n_titles long"
 # The version of an id that a load replaces.
-_OLD = f"struct<load: string, order: struct<{_ORDER_SCHEMA.replace(' ', ': ').replace(',: ', ', ')}>, key: string, " \
+_OLD = f"struct<load: string, order: struct<{_ORDER_SCHEMA.replace(' ', ': ').replace(',: ', ', ')}>, key: binary, " \
        "event_datetime: timestamp_ntz, item_callnum: string, accepted: boolean>"
 REPORT = "table_name string, n_before long, n_added long, n_removed long, n_changed long, n_after long"
 
@@ -102,7 +103,7 @@ class CheckoutStore:
         # At most one row per stored folder reaches the driver.
         places = [r.place for r in self.table("ids").join(hashes, "id_hash", "left_semi").select(place).distinct().collect()]
         rows = self.table("checkouts").where(F.concat_ws("/", "load", "month").isin(places))
-        held = self._current(rows.join(batch.select("event_id"), "event_id", "left_semi"))
+        held = self._current(split_by_ids(rows, batch)[0])
         return held.select("event_id", F.struct(
             "load", F.struct(*ORDER_COLUMNS).alias("order"), "key", "event_datetime", "item_callnum", "accepted").alias("old"))
 
@@ -118,12 +119,10 @@ class CheckoutStore:
         name = f"{before.number + 1:06}-{uuid.uuid4().hex}"
 
         def write(rows: DataFrame, table: str) -> DataFrame:
+            # A feed comes in order of time, so its tasks hold few months each and write them where they are.
             columns = [c.split()[0] for c in self.schemas[table].split(", ")]
-            writer = rows.select(*columns, *(["month"] if table in BY_MONTH else []))
-            if table in BY_MONTH:
-                writer.hint("rebalance", F.col("month")).write.partitionBy("month").parquet(f"{self.root}/{table}/load={name}")
-            else:
-                writer.write.parquet(f"{self.root}/{table}/load={name}")
+            by = ["month"] if table in BY_MONTH else []
+            rows.select(*columns, *by).write.option("compression", COMPRESSION).partitionBy(*by).parquet(f"{self.root}/{table}/load={name}")
             return self.spark.read.schema(", ".join([self.schemas[table], *(["month string"] if table in BY_MONTH else [])])) \
                 .parquet(f"{self.root}/{table}/load={name}")
 
@@ -135,8 +134,8 @@ class CheckoutStore:
                 .otherwise(table_rule("id", "itemtype", "collection", "callnumber"))
             write(raw.withColumn("reason", reason).where("reason is not null"), "rejected")
 
-        keyed = readable(shape_events(raw)).withColumns({"key": key_id(*self.key), "accepted": self.accepted})
-        batch = latest_per_id(keyed.select("event_id", "event_datetime", "item_callnum", *ORDER_COLUMNS, "key", "accepted")) \
+        keyed = readable(shape_events(raw)).withColumns({"key": F.unhex(key_id(*self.key)), "accepted": self.accepted})
+        batch = last_records(keyed.select("event_id", "event_datetime", "item_callnum", *ORDER_COLUMNS, "key", "accepted")) \
             .withColumn("month", _month("event_datetime"))
         if before.number:
             batch = reuse(batch)
@@ -150,8 +149,10 @@ class CheckoutStore:
 
         added = fresh.where("accepted").select("key", "event_datetime", F.lit(1).alias("n"))
         removed = fresh.where("old.accepted").select("old.key", "old.event_datetime", F.lit(-1).alias("n"))
-        times = added.unionByName(removed).groupBy("key", "event_datetime").agg(F.sum("n").alias("n")).where("n != 0")
-        times = write(times.withColumn("month", _month("event_datetime")), "times")
+        # One shuffle both adds up and puts together what a month's folder holds.
+        times = added.unionByName(removed).withColumn("month", _month("event_datetime")).repartition("month") \
+            .groupBy("month", "key", "event_datetime").agg(F.sum("n").alias("n")).where("n != 0")
+        times = write(times, "times")
         catalog, titles = self._refreshed(times, keyed.select("key", *self.key))
         write(catalog, "catalog")
 

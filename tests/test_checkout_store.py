@@ -160,3 +160,10 @@ def test_a_delivery_is_loaded_once_when_no_days_are_missing(spark, tmp_path):
     loads = len(CheckoutStore(spark, f"{tmp_path}/out/store").loads())
     assert run() == [("checkouts", 2, 0, 0, 0, 2), ("catalog", 2, 0, 0, 0, 2)]
     assert len(CheckoutStore(spark, f"{tmp_path}/out/store").loads()) == loads == 2
+
+
+def test_records_are_stored_by_the_tasks_that_read_them(spark, tmp_path):
+    records = feed(spark, [record(f"{i}", "1", f"2010-01-{10 + i}T10:00") for i in range(8)], 0).repartitionByRange(2, "_row").cache()
+    assert [r.n_after for r in CheckoutStore(spark, str(tmp_path)).load(records, "first").collect()] == [8, 1]
+    # A shuffle by month would put them into one file.
+    assert [len(glob.glob(f"{tmp_path}/{table}/*/month=2010-01/*.parquet")) for table in ("records", "checkouts")] == [2, 2]
